@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 2_000_000
+
+
+def buckets_for(rows_per_key: int) -> int:
+    """Bucket count that keeps each (key, bucket) window near ``ROWS_PER_BUCKET`` rows."""
+    return max(1, min(DEFAULT_BUCKETS, -(-int(rows_per_key) // ROWS_PER_BUCKET)))
 
 
 def _keyed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
@@ -33,13 +39,16 @@ def running_totals(df: DataFrame, keys: Sequence[str], order_col: str,
     ``order_col`` are dropped.
     """
     df, keys, synthetic = _keyed(df.filter(F.col(order_col).isNotNull()), keys)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(order_col), F.array(*[F.lit(p) for p in probs]), 1000)
-        .alias("_bounds"))
-    with_bucket = (df.join(bounds, keys, "inner")
-                   .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))
-                   .drop("_bounds"))
+    if buckets <= 1:
+        with_bucket = df.withColumn("_bucket", F.lit(0))
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = df.groupBy(*keys).agg(
+            F.percentile_approx(F.col(order_col), F.array(*[F.lit(p) for p in probs]), 1000)
+            .alias("_bounds"))
+        with_bucket = (df.join(bounds, keys, "inner")
+                       .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))
+                       .drop("_bounds"))
     totals = with_bucket.groupBy(*keys, "_bucket").agg(
         *[F.sum(w).alias(f"_t_{w}") for w in weight_cols])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
