@@ -66,3 +66,27 @@ def cut_lineage(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``quarry`` importable in Python workers (once per SparkContext).
+
+    Arrow UDFs and ``applyInPandas`` functions are pickled by reference to
+    their module, so workers started from another directory need the
+    package on their path.
+    """
+    import shutil
+
+    import quarry
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(quarry.__file__))
+    staging = tempfile.mkdtemp(prefix="quarry-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "quarry"), "zip", os.path.dirname(package_dir), "quarry")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
