@@ -88,8 +88,14 @@ def _close(a, b, tol):
     return a == b
 
 
+def _time_key(v) -> str:
+    if isinstance(v, datetime.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S")
+    return v.strftime("%Y-%m-%d 00:00:00")
+
+
 def _sort_key(row):
-    return tuple((v is None, str(v)[:10] if hasattr(v, "isoformat") else
+    return tuple((v is None, _time_key(v) if hasattr(v, "isoformat") else
                   (str(v) if not isinstance(v, (int, float)) else round(float(v), 6)))
                  for v in row)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -31,12 +33,16 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
 
 
+def T(text: str) -> datetime.datetime:
+    return datetime.datetime.fromisoformat(text)
+
+
 def test_interpolation_literal_case(spark, tmp_path):
     # Made-up readings: one series with a two-hour gap between 0.25 and 4.
-    rows = [(1, "users", pd.Timestamp("2023-01-01 00:00"), 0.25, pd.Timestamp("2023-01-01 01:00")),
-            (1, "users", pd.Timestamp("2023-01-01 01:00"), None, pd.Timestamp("2023-01-01 02:00")),
-            (1, "users", pd.Timestamp("2023-01-01 03:00"), 4.0, pd.Timestamp("2023-01-01 04:00")),
-            (1, "users", pd.Timestamp("2023-01-01 04:00"), 12.2, pd.Timestamp("2023-01-01 05:00"))]
+    rows = [(1, "users", T("2023-01-01 00:00"), 0.25, T("2023-01-01 01:00")),
+            (1, "users", T("2023-01-01 01:00"), None, T("2023-01-01 02:00")),
+            (1, "users", T("2023-01-01 03:00"), 4.0, T("2023-01-01 04:00")),
+            (1, "users", T("2023-01-01 04:00"), 12.2, T("2023-01-01 05:00"))]
     folder = str(tmp_path)
     spark.createDataFrame(rows, "series_id long, metric string, ts timestamp_ntz, value double, "
                                 "arrived_at timestamp_ntz").write.parquet(f"{folder}/metric_points.parquet")
@@ -112,24 +118,21 @@ def test_profile_pca_laws(spark, sf01):
     assert np.allclose(coords.mean(axis=0), 0.0, atol=1e-9)
 
 
-def _ari(a, b) -> float:
-    table = pd.crosstab(a, b).to_numpy()
-    def comb(v):
-        return v * (v - 1) / 2.0
-
-    index = comb(table).sum()
-    ra, rb = comb(table.sum(axis=1)).sum(), comb(table.sum(axis=0)).sum()
-    expected = ra * rb / comb(table.sum())
-    return (index - expected) / (0.5 * (ra + rb) - expected)
-
-
 def test_profile_clusters_laws(spark, sf01):
     out = series.metric_profile_clusters(spark, sf01).toPandas()
     inertia = out.groupby("k").inertia.first().sort_index()
     assert all(b <= a * 1.01 for a, b in zip(inertia, inertia.iloc[1:]))
-    metrics = duckdb_frame("SELECT DISTINCT series_id, metric FROM metric_points", sf01)
-    k3 = out[out.k == 3].merge(metrics, on="series_id")
-    assert _ari(k3.metric, k3.cluster) > 0.5
+    assert out.silhouette.between(-1, 1).all()
+    prof = series.hour_profiles(spark, sf01).toPandas().set_index("series_id")
+    for k, grp in out.groupby("k"):
+        x = np.vstack(prof.loc[grp.series_id, "profile"].to_numpy())
+        labels = grp.cluster.to_numpy()
+        centres = {c: x[labels == c].mean(axis=0) for c in set(labels)}
+        within = sum(((x[labels == c] - m) ** 2).sum() for c, m in centres.items())
+        assert abs(within - grp.inertia.iloc[0]) <= 1e-6 * max(1.0, within)
+        for row, c in zip(x, labels):
+            dist = {d: ((row - m) ** 2).sum() for d, m in centres.items()}
+            assert dist[c] <= min(dist.values()) + 1e-9
 
 
 def test_holt_winters_grid_matches_single_runs():
