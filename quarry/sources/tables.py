@@ -76,9 +76,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None):
-    """A file stream over a folder of Parquet files shaped like table ``name``."""
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None):
+    """A file stream over table ``name``: its folder of Parquet files, or its one file.
+
+    New files dropped into a table folder are picked up by later triggers.
+    """
+    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
