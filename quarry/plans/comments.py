@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
+from quarry.operators.ranking import ranked_ids
 from quarry.session import output_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import COMMENT_LABELS, read_table
@@ -94,25 +95,6 @@ def term_counts(tokens: DataFrame) -> DataFrame:
     return per_doc.groupBy("term").agg(F.sum("tf").alias("count"), F.count(F.lit(1)).alias("docs"))
 
 
-def ranked_ids(counts: DataFrame, count_col: str, term_col: str, out: str = "id") -> DataFrame:
-    """Adds a 1-based position by descending count, ties by term, without a global window.
-
-    Terms are grouped by (count, first two characters).  The offset of each
-    group comes from a small table of group sizes; the row number inside a
-    group is a window over that group only, so the many terms that share the
-    minimum count are spread over many tasks.
-    """
-    grouped = counts.withColumn("_prefix", F.substring(term_col, 1, 2))
-    sizes = grouped.groupBy(count_col, "_prefix").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(F.desc(count_col), F.asc("_prefix")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(count_col, "_prefix",
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(count_col, "_prefix").orderBy(F.asc(term_col))
-    return (grouped.join(offsets, [count_col, "_prefix"])
-            .withColumn(out, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
-            .drop("_prefix", "_offset"))
-
-
 def vocabulary(df: DataFrame, min_count: int = MIN_TERM_COUNT) -> DataFrame:
     kept = term_counts(comment_tokens(df)).filter(F.col("count") >= min_count)
     return ranked_ids(kept, "count", "term").select("term", "id", "count", "docs")
