@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.operators import encoders
 from quarry.operators.modeling import assemble, auc, cross_validate, stratified_folds
 from quarry.plans.credit import CATEGORICAL_COLUMNS, FEATURE_COLUMNS, applications, credit_features
-from quarry.session import output_dir
+from quarry.session import cut_lineage, output_dir
 from quarry.sources.sinks import append_log_line, write_parquet
 
 NUMERIC_COLUMNS = ["amt_income", "amt_credit", "amt_annuity", "amt_goods_price", "days_birth", "days_employed",
@@ -51,7 +52,7 @@ def model_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[s
     labelled = table.filter(F.col("target").isNotNull())
     folded = stratified_folds(labelled, "app_id", "target", FOLDS).select("app_id", "fold")
     table = table.join(folded, "app_id", "left").withColumn("_y", F.col("target").cast("double"))
-    return table, columns
+    return cut_lineage(table), columns
 
 
 def default_scores(spark: SparkSession, tables_dir: str, make_estimator=gbt):
@@ -122,10 +123,11 @@ def credit_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
     shadow_cols = [f"shadow_{c}" for c in columns]
     data = assemble(shadowed, columns + shadow_cols).select("app_id", "_y", "fold", "_features").cache()
 
-    importances = []
-    for f in range(FOLDS):
-        model = gbt().fit(data.filter(F.col("fold") != f))
-        importances.append(model.featureImportances.toArray())
+    def fold_importance(f: int) -> np.ndarray:
+        return gbt().fit(data.filter(F.col("fold") != f)).featureImportances.toArray()
+
+    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+        importances = list(pool.map(fold_importance, range(FOLDS)))
     mean = np.mean(importances, axis=0)
     real, shadow = mean[: len(columns)], mean[len(columns):]
     shadow_max = float(shadow.max()) if len(shadow) else 0.0
