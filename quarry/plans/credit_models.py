@@ -29,9 +29,10 @@ NUMERIC_COLUMNS = ["amt_income", "amt_credit", "amt_annuity", "amt_goods_price",
 FOLDS = 5
 
 
-def gbt(max_depth: int = 4, step: float = 0.2, trees: int = 20, seed: int = 5) -> GBTClassifier:
+def gbt(max_depth: int = 2, step: float = 0.1, trees: int = 60, seed: int = 5) -> GBTClassifier:
+    """Shallow boosted trees with a minimum leaf size; each tree costs about one Spark job per level."""
     return GBTClassifier(featuresCol="_features", labelCol="_y", maxDepth=max_depth, stepSize=step, maxIter=trees,
-                         subsamplingRate=0.8, seed=seed)
+                         subsamplingRate=0.8, minInstancesPerNode=10, seed=seed)
 
 
 def with_frequencies(apps: DataFrame, columns: list[str]) -> DataFrame:
