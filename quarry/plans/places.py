@@ -259,3 +259,75 @@ def checkin_cell_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.concat_ws(":", F.col("label.lat_cell").cast("string"), F.col("label.lon_cell").cast("string")).alias("region_id"),
         "cells", F.col("checkins").cast("long"), F.col("min_lat_cell").cast("int"), F.col("max_lat_cell").cast("int"),
         F.col("min_lon_cell").cast("int"), F.col("max_lon_cell").cast("int"))
+
+
+# --------------------------------------------------------------------------- mean-shift hot spots
+
+BANDWIDTH = 0.2
+FINE_STEPS = 20
+SHIFT_TOLERANCE = 1e-6
+
+
+def _neighbour_cells(lat: str, lon: str, size: float) -> Column:
+    """The 3 x 3 block of ``size``-degree cells around a point, as an array of (r, c) structs."""
+    r, c = F.floor(F.col(lat) / size), F.floor(F.col(lon) / size)
+    return F.array(*[F.struct((r + dr).alias("r"), (c + dc).alias("c")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)])
+
+
+def mean_shift_modes(points: DataFrame, bandwidth: float = BANDWIDTH) -> DataFrame:
+    """Flat-kernel mean shift on (latitude, longitude) with seeds at occupied bandwidth bins.
+
+    Check-ins are first summed into fine cells (bandwidth / 20) with a count
+    and a coordinate sum, so every iteration works on a table bounded by
+    the globe rather than by the number of check-ins.  Each seed moves to
+    the weighted mean of the fine cells whose centre lies within the
+    bandwidth, found through the 3 x 3 bandwidth cells around it, until no
+    seed moves more than the tolerance.  Modes within a bandwidth of a
+    stronger mode (more check-ins in its window) are dropped.
+    """
+    fine = bandwidth / FINE_STEPS
+    cells = points.groupBy(F.floor(F.col("latitude") / fine).alias("_fr"), F.floor(F.col("longitude") / fine).alias("_fc")).agg(
+        F.count(F.lit(1)).alias("w"), F.avg("latitude").alias("plat"), F.avg("longitude").alias("plon"))
+    cells = cut_lineage(cells.select("w", "plat", "plon", F.floor(F.col("plat") / bandwidth).alias("r"),
+                                     F.floor(F.col("plon") / bandwidth).alias("c")))
+    seeds = cells.groupBy("r", "c").agg(F.sum("w").alias("_w")).select(
+        F.concat_ws(":", "r", "c").alias("seed"), ((F.col("r") + 0.5) * bandwidth).alias("lat"),
+        ((F.col("c") + 0.5) * bandwidth).alias("lon"))
+    seeds = cut_lineage(seeds)
+
+    def step(current: DataFrame) -> DataFrame:
+        near = current.select("seed", "lat", "lon", F.inline(_neighbour_cells("lat", "lon", bandwidth)))
+        joined = near.join(cells, ["r", "c"]).filter(
+            F.pow(F.col("plat") - F.col("lat"), 2) + F.pow(F.col("plon") - F.col("lon"), 2) <= bandwidth ** 2)
+        moved = joined.groupBy("seed").agg(
+            (F.sum(F.col("w") * F.col("plat")) / F.sum("w")).alias("nlat"),
+            (F.sum(F.col("w") * F.col("plon")) / F.sum("w")).alias("nlon"), F.sum("w").alias("checkins"))
+        return current.join(moved, "seed", "left").select(
+            "seed", F.coalesce("nlat", "lat").alias("lat"), F.coalesce("nlon", "lon").alias("lon"),
+            F.coalesce("checkins", F.lit(0)).alias("checkins"),
+            F.greatest(F.abs(F.coalesce("nlat", "lat") - F.col("lat")),
+                       F.abs(F.coalesce("nlon", "lon") - F.col("lon"))).alias("_shift"))
+
+    current = seeds
+    while True:
+        current = cut_lineage(step(current.select("seed", "lat", "lon")))
+        if current.filter(F.col("_shift") > SHIFT_TOLERANCE).isEmpty():
+            break
+    modes = current.filter(F.col("checkins") > 0).select("seed", "lat", "lon", "checkins")
+    strength = F.struct(F.col("checkins"), -F.col("lat"), -F.col("lon"), F.col("seed"))
+    ranked = modes.withColumn("_s", strength)
+    near = ranked.select("seed", "lat", "lon", "_s", F.inline(_neighbour_cells("lat", "lon", bandwidth)))
+    others = ranked.select(F.col("seed").alias("o_seed"), F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"),
+                           F.col("_s").alias("o_s"), F.floor(F.col("lat") / bandwidth).alias("r"),
+                           F.floor(F.col("lon") / bandwidth).alias("c"))
+    beaten = near.join(others, ["r", "c"]).filter(
+        (F.pow(F.col("o_lat") - F.col("lat"), 2) + F.pow(F.col("o_lon") - F.col("lon"), 2) <= bandwidth ** 2)
+        & (F.col("o_s") > F.col("_s"))).select("seed").distinct()
+    return modes.join(beaten, "seed", "left_anti")
+
+
+def checkin_hotspots(spark: SparkSession, tables_dir: str, bandwidth: float = BANDWIDTH) -> DataFrame:
+    """Density modes of clean check-ins by flat-kernel mean shift, with check-ins in each mode's window."""
+    modes = mean_shift_modes(clean_checkins(spark, tables_dir), bandwidth)
+    return modes.select(F.col("seed").alias("mode_id"), F.col("lat").alias("latitude"),
+                        F.col("lon").alias("longitude"), F.col("checkins").cast("long"))

@@ -65,3 +65,15 @@ def test_group_folds_laws(spark, sf01):
     again = places.checkin_group_folds(spark, sf01).toPandas()
     pd.testing.assert_frame_equal(folds.sort_values(["checkin_id", "fold"]).reset_index(drop=True),
                                   again.sort_values(["checkin_id", "fold"]).reset_index(drop=True))
+
+
+def test_mean_shift_finds_two_made_up_clusters(spark):
+    # Made-up check-ins: two tight clusters far apart and one stray point.
+    rows = [(i, 1, 10.0 + (i % 7) * 0.001, 20.0 + (i % 5) * 0.001) for i in range(60)]
+    rows += [(100 + i, 2, -30.0 + (i % 3) * 0.002, 150.0 - (i % 4) * 0.002) for i in range(40)]
+    rows += [(500, 3, 60.0, -100.0)]
+    df = spark.createDataFrame(rows, "checkin_id long, user_id long, latitude double, longitude double")
+    modes = places.mean_shift_modes(df, 0.2).toPandas().sort_values("checkins", ascending=False)
+    assert list(modes.checkins) == [60, 40, 1]
+    assert abs(modes.lat.iloc[0] - 10.003) < 1e-3 and abs(modes.lon.iloc[0] - 20.002) < 1e-3
+    assert abs(modes.lat.iloc[1] - (-29.998)) < 1e-3
