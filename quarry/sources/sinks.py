@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> DataFrame:
     """Writes ``df`` and returns the written table read back (lineage cut)."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -23,13 +25,15 @@ def write_partitions_replacing(df: DataFrame, path: str, partition_by: list[str]
     """Overwrites only the partitions present in ``df`` (dynamic overwrite).
 
     Rerunning a job for one day therefore replaces that day and leaves every
-    other day of the table untouched.
+    other day of the table untouched.  Rows are rebalanced on the partition
+    columns first, so each partition gets a few files rather than one per
+    task; adaptive execution splits a partition that holds too many rows.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(path)
