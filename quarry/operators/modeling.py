@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import running_totals
+from quarry.operators.ranking import average_rank, running_totals
 
 MISSING = -999.0
 FOLD_THREADS = 5
@@ -55,14 +55,17 @@ def positive_probability(prob_col: str = "probability") -> Column:
 
 def cross_validate(data: DataFrame, key: str, label: str, make_estimator: Callable[[], object],
                    k: int = 5, features: str = "_features",
-                   prepare: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] | None = None):
+                   prepare: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] | None = None,
+                   rank_test: bool = False):
     """Out-of-fold scores for rows with a ``fold`` and fold-averaged scores for rows without.
 
     ``data`` carries ``key``, ``label``, ``fold`` (null on rows to score
     only) and the feature vector, unless ``prepare(train, rest)`` builds the
     vectors per fold (for encoders that must be fitted inside the fold).
     Returns (scores, fold_aucs, models): scores has ``key``, ``fold``,
-    ``oof`` (out-of-fold score) and ``test`` (mean over fold models).
+    ``oof`` (out-of-fold score) and ``test`` (mean over fold models; with
+    ``rank_test`` the mean of each model's average-tie rank among the rows
+    it scores, divided by their number).
     """
     data = data.cache()
 
@@ -72,7 +75,8 @@ def cross_validate(data: DataFrame, key: str, label: str, make_estimator: Callab
         if prepare is not None:
             train, rest = prepare(train, rest)
         model = make_estimator().fit(train)
-        scored = model.transform(rest).select(key, "fold", label, positive_probability().alias("_p"))
+        scored = model.transform(rest).select(key, "fold", label, positive_probability().alias("_p"),
+                                              F.lit(f).alias("_model"))
         scored = scored.cache()
         valid = scored.filter(F.col("fold") == f)
         return model, scored, auc(valid, "_p", label)
@@ -83,6 +87,12 @@ def cross_validate(data: DataFrame, key: str, label: str, make_estimator: Callab
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
+    if rank_test:
+        test_rows = stacked.filter(F.col("fold").isNull())
+        sizes = test_rows.groupBy("_model").agg(F.count(F.lit(1)).alias("_m"))
+        ranked = average_rank(test_rows, "_p", ["_model"], out="_r").join(sizes, "_model")
+        stacked = stacked.filter(F.col("fold").isNotNull()).unionByName(
+            ranked.select(key, "fold", label, (F.col("_r") / F.col("_m")).alias("_p"), "_model"))
     scores = stacked.groupBy(key).agg(
         F.max("fold").alias("fold"),
         F.max(F.when(F.col("fold").isNotNull(), F.col("_p"))).alias("oof"),

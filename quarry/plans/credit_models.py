@@ -266,7 +266,8 @@ def encoder_experiment_job(spark: SparkSession, tables_dir: str, log_path: str,
             feats = NUMERIC_COLUMNS + cols
             return assemble(fit_enc, feats), assemble(rest_enc, feats)
 
-        scores, fold_aucs, _ = cross_validate(data, "app_id", "_y", lambda: gbt(trees=15), FOLDS, prepare=prepare)
+        scores, fold_aucs, _ = cross_validate(data, "app_id", "_y", lambda: gbt(trees=15), FOLDS, prepare=prepare,
+                                              rank_test=True)
         ranks = scores.filter(F.col("fold").isNull()).join(data.select("app_id", "_y"), "app_id")
         test_auc = auc(ranks, "test", "_y")
         record = {"encoder": name, "train_rows": n_train, "test_rows": n_test,
