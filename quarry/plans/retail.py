@@ -54,7 +54,7 @@ def clean_receipt_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     good, bad = split_receipt_lines(raw)
     clean = latest_per_key(good, ["txn_id", "line_no"], ["booked_at", "amount"])
     cols = ["txn_id", "line_no", "store_id", "day", "article_id", "qty", "amount", "booked_at"]
-    return clean.select(*cols), bad
+    return clean.select(*[c for c in cols if c in clean.columns]), bad
 
 
 def receipt_lines_clean_job(spark: SparkSession, tables_dir: str, out_dir: str,
@@ -78,9 +78,21 @@ def receipt_lines_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receipt_lines_clean_job(spark, tables_dir, output_dir(spark, "receipt_lines_clean"))
 
 
-def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean lines computed in the plan (no write), for downstream queries."""
-    return clean_receipt_lines(read_table(spark, tables_dir, "receipt_lines"))[0]
+LINE_KEYS = ["txn_id", "line_no", "booked_at", "sales"]
+
+
+def clean_lines(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean lines computed in the plan (no write), for downstream queries.
+
+    With ``columns`` only those columns (besides the keys the cleaning
+    needs) are read; copies of a line agree on every column, so removing
+    them on fewer columns keeps the same lines and lets the scan skip the
+    rest.
+    """
+    raw = read_table(spark, tables_dir, "receipt_lines")
+    if columns:
+        raw = raw.select(*LINE_KEYS, *[c for c in columns if c not in LINE_KEYS])
+    return clean_receipt_lines(raw)[0]
 
 
 def receipt_values(lines: DataFrame) -> DataFrame:
@@ -92,7 +104,7 @@ def receipt_values(lines: DataFrame) -> DataFrame:
 
 def store_period_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store and calendar month: receipts, mean receipt, receipts and sales per trading day."""
-    receipts = receipt_values(clean_lines(spark, tables_dir))
+    receipts = receipt_values(clean_lines(spark, tables_dir, ["store_id", "day"]))
     out = (receipts.withColumn("month", F.trunc("day", "month"))
            .groupBy("store_id", "month")
            .agg(F.count(F.lit(1)).alias("receipts"),
@@ -112,7 +124,7 @@ def article_pareto_share(spark: SparkSession, tables_dir: str, cut: float = 0.8)
     The running share is a window per group over the aggregated
     (group, article) table, whose size is bounded by the catalogue.
     """
-    lines = clean_lines(spark, tables_dir)
+    lines = clean_lines(spark, tables_dir, ["article_id"])
     articles = read_table(spark, tables_dir, "articles").select(
         "article_id", F.coalesce(trim_ws(F.col("grp")), F.lit("unknown")).alias("grp"))
     per_article = (lines.groupBy("article_id").agg(money_sum("amount").alias("sales"))
@@ -135,7 +147,7 @@ def article_pareto_share(spark: SparkSession, tables_dir: str, cut: float = 0.8)
 
 def receipt_outliers_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts outside the Tukey fences (1.5 IQR) of their store, with exact quartiles."""
-    receipts = receipt_values(clean_lines(spark, tables_dir))
+    receipts = receipt_values(clean_lines(spark, tables_dir, ["store_id", "day"]))
     quartiles = quantile_columns(receipts, "value", [0.25, 0.75], ["q1", "q3"], ["store_id"])
     fences = quartiles.select(
         "store_id", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("low"),
@@ -148,7 +160,7 @@ def receipt_outliers_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_top_articles(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` articles per store by quantity; ties share a rank."""
-    qty = clean_lines(spark, tables_dir).groupBy("store_id", "article_id").agg(
+    qty = clean_lines(spark, tables_dir, ["store_id", "article_id", "qty"]).groupBy("store_id", "article_id").agg(
         F.sum(F.col("qty").cast("long")).alias("qty"))
     ranked = qty.withColumn("rank", F.rank().over(
         Window.partitionBy("store_id").orderBy(F.desc("qty"))).cast("int"))
@@ -178,7 +190,7 @@ def article_copurchase_degrees(spark: SparkSession, tables_dir: str) -> DataFram
     pairs emitted per receipt are bounded by the receipt's line count, and
     only one direction (a < b) is produced before the distinct.
     """
-    baskets = clean_lines(spark, tables_dir).select("txn_id", "article_id").distinct()
+    baskets = clean_lines(spark, tables_dir, ["article_id"]).select("txn_id", "article_id").distinct()
     left = baskets.withColumnRenamed("article_id", "a")
     right = baskets.withColumnRenamed("article_id", "b")
     edges = left.join(right, "txn_id").filter(F.col("a") < F.col("b")).select("a", "b").distinct()
