@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarry.session import output_dir
 
@@ -17,3 +18,11 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     path = output_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Marks a staged table of a few narrow columns for broadcast if it has at most ``rows`` rows.
+
+    A larger table is joined by a shuffle as usual.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
