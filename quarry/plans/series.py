@@ -46,13 +46,14 @@ def hourly_filled(current: DataFrame) -> DataFrame:
     grid = spine.join(known.drop("metric"), ["series_id", "ts"], "left").withColumn("pos", F.expr(HOUR_POS))
     w = Window.partitionBy("series_id").orderBy("pos")
     back = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # The next known value is the last one seen when reading backwards: a running frame, not one per row.
+    ahead = Window.partitionBy("series_id").orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kpos = F.when(F.col("value").isNotNull(), F.col("pos"))
     g = grid.select("series_id", "metric", "ts", "pos", "value",
                     F.last("value", ignorenulls=True).over(back).alias("_pv"),
                     F.last(kpos, ignorenulls=True).over(back).alias("_pp"),
-                    F.first("value", ignorenulls=True).over(ahead).alias("_nv"),
-                    F.first(kpos, ignorenulls=True).over(ahead).alias("_np"))
+                    F.last("value", ignorenulls=True).over(ahead).alias("_nv"),
+                    F.last(kpos, ignorenulls=True).over(ahead).alias("_np"))
     interp = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (F.col("pos") - F.col("_pp")) / (F.col("_np") - F.col("_pp"))
     can = F.col("value").isNull() & F.col("_pp").isNotNull() & F.col("_np").isNotNull()
     return g.select("series_id", "metric", "ts", "pos",
@@ -157,7 +158,7 @@ def metric_autocorrelation(spark: SparkSession, tables_dir: str, max_lag: int =
         F.struct(F.lit(k).alias("lag"), F.when(F.col("_den") > 0, F.col(f"_l{k}") / F.col("_den")).alias("acf"))
         for k in range(1, max_lag + 1)])))
     schema = "series_id long, lag int, acf double, pacf double, q double, p double"
-    return long.filter(F.col("n") > max_lag + 1).groupBy("series_id").applyInPandas(_acf_group, schema)
+    return long.filter(F.col("lag") < F.col("n")).groupBy("series_id").applyInPandas(_acf_group, schema)
 
 
 def metric_band_anomalies(spark: SparkSession, tables_dir: str, days: int = 7, z: float = 1.96,
@@ -304,15 +305,22 @@ def metric_profile_clusters(spark: SparkSession, tables_dir: str, ks: tuple[int,
 FORECAST_HOLDOUT = 168
 
 
+def _known_span(pdf: pd.DataFrame) -> pd.DataFrame:
+    """A series in time order from its first to its last known value; gaps in between are filled already."""
+    known = pdf[pdf["value"].notna()]
+    return pdf[pdf["pos"].between(known["pos"].min(), known["pos"].max())].sort_values("pos")
+
+
 def _trend_season_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("pos")
     t = pdf["pos"].to_numpy(dtype=float)
     t = t - t[0]
     y = pdf["value"].to_numpy(dtype=float)
-    cols = ["series_id", "ts", "actual", "yhat", "yhat_lower", "yhat_upper"]
     n = len(y)
-    if n <= FORECAST_HOLDOUT + 48:
-        return pd.DataFrame(columns=cols)
+    if n <= FORECAST_HOLDOUT + 48 or np.isnan(y[:-FORECAST_HOLDOUT]).all():
+        last = pdf.tail(FORECAST_HOLDOUT)
+        return pd.DataFrame({"series_id": last["series_id"], "ts": last["ts"], "actual": last["value"],
+                             "yhat": np.nan, "yhat_lower": np.nan, "yhat_upper": np.nan})
     fit = np.arange(n) < n - FORECAST_HOLDOUT
     ok = fit & ~np.isnan(y)
     knots = np.linspace(0, t[fit][-1], 12)[1:-1]
@@ -332,7 +340,8 @@ def metric_trend_season_forecast(spark: SparkSession, tables_dir: str) -> DataFr
 
     The curve is a ridge regression on hinge and Fourier columns (a stand-in
     for a Bayesian trend model); the 80% band comes from the 10% and 90%
-    quantiles of the training residuals.
+    quantiles of the training residuals.  A series with too few points before
+    its last week gets rows without a forecast.
     """
     s = filled_series(spark, tables_dir).select("series_id", "ts", "pos", "value")
     schema = ("series_id long, ts timestamp_ntz, actual double, yhat double, yhat_lower double, "
@@ -342,65 +351,53 @@ def metric_trend_season_forecast(spark: SparkSession, tables_dir: str) -> DataFr
 
 HW_SEASON = 24
 HW_PARAMS = (0.3, 0.05, 0.3)
+HW_BAND = 1.96
 HW_GRID = [(a, b, g) for a in (0.1, 0.3, 0.6) for b in (0.0, 0.05, 0.2) for g in (0.05, 0.3, 0.6)]
 
 
 def _holt_winters_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("pos")
+    pdf = _known_span(pdf)
     y = pdf["value"].to_numpy(dtype=float)
-    cols = ["series_id", "ts", "value", "forecast", "lower", "upper", "anomaly"]
-    if len(y) < 2 * HW_SEASON or np.isnan(y).any():
-        return pd.DataFrame(columns=cols)
-    a, b, g = HW_PARAMS
-    fc, dev = rec.holt_winters_grid(y, HW_SEASON, np.array([a]), np.array([b]), np.array([g]))
-    fc, dev = fc[0], dev[0]
-    lower, upper = fc - dev, fc + dev
-    warm = np.arange(len(y)) >= 2 * HW_SEASON
-    anomaly = np.where(warm & (y > upper), 1, np.where(warm & (y < lower), -1, 0))
-    return pd.DataFrame({"series_id": pdf["series_id"].to_numpy(), "ts": pdf["ts"].to_numpy(), "value": y,
-                         "forecast": fc, "lower": lower, "upper": upper, "anomaly": anomaly.astype("int32")})
+    forecast, spread = (x[0] for x in rec.seasonal_forecasts(y, HW_SEASON, np.array([HW_PARAMS])))
+    lower, upper = forecast - HW_BAND * spread, forecast + HW_BAND * spread
+    return pd.DataFrame({"series_id": pdf["series_id"], "ts": pdf["ts"], "value": y, "forecast": forecast,
+                         "lower": lower, "upper": upper, "anomaly": (y > upper).astype("int32") - (y < lower)})
 
 
 def metric_holt_winters_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Additive Holt-Winters (daily season) per series with a Brutlag band; flags points outside it.
+    """Additive Holt-Winters (daily season) per series with a 95% band; flags points outside it.
 
-    Flags use the one-step-ahead forecast, which does not include the point
-    itself; the first two seasons only warm the state up and are not flagged.
+    Each forecast uses earlier points only.  The first two days of a series
+    start the model: they have no forecast and no flag, and neither have the
+    points of a shorter series.
     """
     s = filled_series(spark, tables_dir).select("series_id", "ts", "pos", "value")
-    bad = s.groupBy("series_id").agg(F.max(F.col("value").isNull().cast("int")).alias("_bad"))
-    s = s.join(bad.filter(F.col("_bad") == 0).select("series_id"), "series_id", "left_semi")
     schema = ("series_id long, ts timestamp_ntz, value double, forecast double, lower double, upper double, "
               "anomaly int")
     return s.groupBy("series_id").applyInPandas(_holt_winters_group, schema)
 
 
 def _tune_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("pos")
-    y = pdf["value"].to_numpy(dtype=float)
-    cols = ["series_id", "alpha", "beta", "gamma", "mse", "folds"]
-    n = len(y)
-    block = n // 4
-    if np.isnan(y).any() or block < HW_SEASON:
-        return pd.DataFrame(columns=cols)
+    y = _known_span(pdf)["value"].to_numpy(dtype=float)
     grid = np.array(HW_GRID)
-    errors = np.zeros(len(grid))
-    for f in range(1, 4):
-        train, test = y[: f * block], y[f * block:(f + 1) * block]
-        if len(train) < 2 * HW_SEASON:
-            errors[:] = np.inf
-            break
-        fc, _ = rec.holt_winters_grid(train, HW_SEASON, grid[:, 0], grid[:, 1], grid[:, 2], horizon=len(test))
-        errors += ((fc[:, len(train):] - test[None, :]) ** 2).mean(axis=1)
-    best = int(np.argmin(errors))
-    return pd.DataFrame({"series_id": [pdf["series_id"].iloc[0]], "alpha": [grid[best, 0]], "beta": [grid[best, 1]],
-                         "gamma": [grid[best, 2]], "mse": [errors[best] / 3.0], "folds": [3]})
+    block = len(y) // 4
+    errors = []
+    for end in (block, 2 * block, 3 * block):
+        if end >= 2 * HW_SEASON:
+            forecast, _ = rec.seasonal_forecasts(y[:end], HW_SEASON, grid, horizon=block)
+            errors.append(((forecast[:, end:] - y[end:end + block]) ** 2).mean(axis=1))
+    mean = np.mean(errors, axis=0) if errors else np.full(len(grid), np.nan)
+    best = grid[np.argmin(mean)] if errors else [np.nan] * 3
+    return pd.DataFrame([[pdf["series_id"].iloc[0], *best, mean.min(), len(errors)]],
+                        columns=["series_id", "alpha", "beta", "gamma", "mse", "folds"])
 
 
 def metric_tune_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holt-Winters alpha, beta and gamma per series minimising MSE over three expanding folds.
 
-    The whole parameter grid is run as one vectorised recurrence per fold.
+    The whole parameter grid is run as one vectorised recurrence per fold.  Folds
+    whose training part is shorter than two days are left out; ``folds`` tells
+    how many remain, and without any the parameters are null.
     """
     s = filled_series(spark, tables_dir).select("series_id", "pos", "value")
     schema = "series_id long, alpha double, beta double, gamma double, mse double, folds int"
@@ -418,11 +415,15 @@ def _adf_group(pdf: pd.DataFrame) -> pd.DataFrame:
     crit = rec.ADF_CRITICAL_CONSTANT
     return pd.DataFrame({"series_id": [pdf["series_id"].iloc[0]], "adf_stat": [stat], "used_lag": [lag],
                          "n_obs": [nobs], "crit_1pct": [crit["1%"]], "crit_5pct": [crit["5%"]],
-                         "crit_10pct": [crit["10%"]], "stationary_5pct": [bool(stat < crit["5%"])]})
+                         "crit_10pct": [crit["10%"]],
+                         "stationary_5pct": [None if math.isnan(stat) else bool(stat < crit["5%"])]})
 
 
 def metric_stationarity_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Augmented Dickey-Fuller statistic per series, lag chosen by AIC, with asymptotic critical values."""
+    """Augmented Dickey-Fuller statistic per series, lag chosen by AIC, with asymptotic critical values.
+
+    Constant and very short series cannot be tested; their statistic and verdict are null.
+    """
     s = filled_series(spark, tables_dir).select("series_id", "pos", "value")
     schema = ("series_id long, adf_stat double, used_lag int, n_obs int, crit_1pct double, crit_5pct double, "
               "crit_10pct double, stationary_5pct boolean")
@@ -435,19 +436,21 @@ ARIMA_MAX_P = 6
 
 def _seasonal_ar_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """Seasonal-difference AR(p) by least squares, p by AIC, iterated 24-step forecast."""
-    pdf = pdf.sort_values("pos")
+    whole, pdf = pdf, _known_span(pdf)
     y = pdf["value"].to_numpy(dtype=float)
-    cols = ["series_id", "step", "ts", "forecast", "p", "aic"]
-    if np.isnan(y).any() or len(y) < 24 * 7:
-        return pd.DataFrame(columns=cols)
+    if len(y) < 24 * 7:
+        last = pd.Timestamp(whole["ts"].max())
+        return pd.DataFrame({"series_id": whole["series_id"].iloc[0], "step": np.arange(1, ARIMA_HORIZON + 1, dtype="int32"),
+                             "ts": [last + pd.Timedelta(hours=h) for h in range(1, ARIMA_HORIZON + 1)],
+                             "forecast": np.nan, "p": 0, "aic": np.nan})
     d = y[24:] - y[:-24]
     best = None
+    target = d[ARIMA_MAX_P:]  # the same points for every order, so that their AIC can be compared
     for p in range(1, ARIMA_MAX_P + 1):
-        target = d[p:]
-        design = np.column_stack([np.ones(len(target))] + [d[p - j:-j] for j in range(1, p + 1)])
+        design = np.column_stack([np.ones(len(target))] + [d[ARIMA_MAX_P - j:-j] for j in range(1, p + 1)])
         beta, *_ = np.linalg.lstsq(design, target, rcond=None)
         resid = target - design @ beta
-        aic = len(target) * math.log(resid @ resid / len(target)) + 2 * (p + 1)
+        aic = len(target) * math.log(max(resid @ resid / len(target), 1e-300)) + 2 * (p + 1)
         if best is None or aic < best[0]:
             best = (aic, p, beta)
     aic, p, beta = best
@@ -470,7 +473,8 @@ def metric_arima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """24-hour forecast per series from an AR model of the daily-differenced series, order by AIC.
 
     A least-squares seasonal ARIMA(p, 0, 0)(0, 1, 0)[24] stands in for the
-    exact-likelihood SARIMA fit; p runs over 1..6.
+    exact-likelihood SARIMA fit; p runs over 1..6.  Series of less than a week
+    get rows without a forecast.
     """
     s = filled_series(spark, tables_dir).select("series_id", "ts", "pos", "value")
     schema = "series_id long, step int, ts timestamp_ntz, forecast double, p int, aic double"

@@ -135,13 +135,39 @@ def test_profile_clusters_laws(spark, sf01):
             assert dist[c] <= min(dist.values()) + 1e-9
 
 
-def test_holt_winters_grid_matches_single_runs():
-    rng = np.random.default_rng(3)
-    t = np.arange(24 * 10)
-    x = 10 + np.sin(2 * np.pi * t / 24) * 3 + rng.normal(0, 0.3, len(t))
-    grid = np.array([(0.2, 0.1, 0.3), (0.5, 0.0, 0.1)])
-    fc, dev = rec.holt_winters_grid(x, 24, grid[:, 0], grid[:, 1], grid[:, 2], horizon=24)
-    for g, (a, b, c) in enumerate(grid):
-        f1, d1 = rec.holt_winters_grid(x, 24, np.array([a]), np.array([b]), np.array([c]), horizon=24)
-        assert np.allclose(fc[g], f1[0]) and np.allclose(dev[g], d1[0])
-    assert np.abs(fc[0, 48:240] - x[48:240]).mean() < 1.0
+def _season(n):
+    t = np.arange(n)
+    return 50 + 0.02 * t + 8 * np.sin(2 * np.pi * t / 24) + np.random.default_rng(3).normal(0, 0.5, n)
+
+
+def test_seasonal_forecasts_look_back_only_and_follow_the_season():
+    x, grid = _season(400), np.array(series.HW_GRID)
+    forecast, spread = rec.seasonal_forecasts(x, 24, grid, horizon=24)
+    changed = x.copy()
+    changed[200:] += 1000
+    assert np.array_equal(forecast[:, :201], rec.seasonal_forecasts(changed, 24, grid)[0][:, :201], equal_nan=True)
+    assert np.isnan(forecast[:, :48]).all() and np.abs(forecast[0, 48:400] - x[48:]).mean() < 1
+    assert np.abs(forecast[0, 400:] - _season(424)[400:]).mean() < 1.5 and (np.diff(spread[:, 400:]) >= 0).all()
+    for row, parameters in zip(forecast, grid):
+        assert np.allclose(row, rec.seasonal_forecasts(x, 24, parameters[None], horizon=24)[0][0], equal_nan=True)
+
+
+def _frame(values):
+    ts = pd.date_range("2023-01-01", periods=len(values), freq="h")
+    return pd.DataFrame({"series_id": 7, "ts": ts, "pos": range(len(values)), "value": values})
+
+
+def test_no_series_is_lost():
+    edge = _season(500)
+    edge[[0, -1]] = np.nan
+    for values in (edge, np.full(500, 3.0), _season(30), np.full(30, np.nan)):
+        frame = _frame(values)
+        assert len(series._tune_group(frame)) == len(series._adf_group(frame)) == 1
+        assert len(series._seasonal_ar_group(frame)) == 24
+        assert len(series._trend_season_group(frame)) == min(168, len(values))
+        assert len(series._holt_winters_group(frame)) == np.isfinite(values).sum()
+    assert series._adf_group(_frame(np.full(500, 3.0)))["stationary_5pct"].iloc[0] is None
+    assert np.allclose(series._seasonal_ar_group(_frame(np.full(500, 3.0)))["forecast"], 3)
+    spiked = _season(500)
+    spiked[300] += 40
+    assert series._holt_winters_group(_frame(spiked))["anomaly"].iloc[300] == 1
