@@ -275,7 +275,7 @@ def score_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_auc_part"),
                       F.coalesce(f1, F.lit(0.0)).alias("_f1"))
     summary = scored.groupBy("n_all", "n_pos", "n_neg", "log_loss").agg(
-        (F.sum("_auc_part") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        (F.sum("_auc_part") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),
         F.max(F.struct("_f1", "s", "tp", "fp")).alias("best"))
     tp, fp = F.col("best.tp").cast("long"), F.col("best.fp").cast("long")
     fn, tn = (F.col("n_pos") - F.col("best.tp")).cast("long"), (F.col("n_neg") - F.col("best.fp")).cast("long")
@@ -478,13 +478,13 @@ def credit_mann_whitney(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("_x") * F.col("_rank")).alias("_r1"),
         F.sum(F.col("_n").cast("double") ** 3 - F.col("_n")).alias("_ties"))
     n = F.col("n1") + F.col("n0")
-    u1 = F.col("_r1") - F.col("n1") * (F.col("n1") + 1) / 2.0
-    mu = F.col("n1") * F.col("n0") / 2.0
-    sigma = F.sqrt(F.col("n1") * F.col("n0") / 12.0 * ((n + 1) - F.col("_ties") / (n * (n - 1))))
+    u1 = F.col("_r1") - F.col("n1").cast("double") * (F.col("n1") + 1) / 2.0
+    mu = F.col("n1").cast("double") * F.col("n0") / 2.0
+    sigma = F.sqrt(F.col("n1").cast("double") * F.col("n0") / 12.0 * ((n + 1) - F.col("_ties") / (n.cast("double") * (n - 1))))
     zstat = F.when(sigma > 0, (F.abs(u1 - mu) - 0.5) / sigma)
     ok = (F.col("n1") > 0) & (F.col("n0") > 0)
     out = g.select("column", "n1", "n0", F.when(ok, u1).alias("u1"),
-                   F.when(ok, F.least(u1, F.col("n1") * F.col("n0") - u1)).alias("u"),
+                   F.when(ok, F.least(u1, F.col("n1").cast("double") * F.col("n0") - u1)).alias("u"),
                    F.when(ok, F.coalesce(zstat, F.lit(0.0))).alias("_z"))
     out = out.withColumn("p", F.when(F.col("_z") <= 0, F.lit(1.0)).otherwise(normal_two_sided_p(F.col("_z"))))
     names = spark.createDataFrame([(c,) for c in PROFILE_COLUMNS], "column string")

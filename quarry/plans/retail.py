@@ -62,13 +62,13 @@ def receipt_lines_clean_job(spark: SparkSession, tables_dir: str, out_dir: str,
     """Reads raw lines, writes clean lines partitioned by day and a quarantine table.
 
     With ``days`` only those days are processed and only their partitions of
-    the clean table are replaced; other days stay as they were.
+    both tables are replaced; other days stay as they were.
     """
     raw = read_table(spark, tables_dir, "receipt_lines")
     if days:
         raw = raw.filter(F.col("day").isin(days))
     clean, bad = clean_receipt_lines(raw)
-    write_quarantine(bad, os.path.join(out_dir, "quarantine", "receipt_lines"))
+    write_partitions_replacing(bad, os.path.join(out_dir, "quarantine", "receipt_lines"), ["day"])
     written = write_partitions_replacing(clean, os.path.join(out_dir, "receipt_lines_clean"), ["day"])
     return written.select("txn_id", "line_no", "store_id", "day", "article_id", "qty", "amount", "booked_at")
 
@@ -219,13 +219,13 @@ def _store_day_features(store_days: DataFrame, stores: DataFrame) -> DataFrame:
     holiday = trim_ws(F.col("state_holiday")) != "0"
     by_day = Window.partitionBy("store_id").orderBy("day")
     past = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    future = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    future = Window.partitionBy("store_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hday = F.when(holiday, F.col("day"))
     promo = F.col("promo").cast("int")
     feats = cur.select(
         "store_id", "day", "sales", "open", "promo",
         F.datediff("day", F.last(hday, ignorenulls=True).over(past)).alias("days_since_holiday"),
-        F.datediff(F.first(hday, ignorenulls=True).over(future), "day").alias("days_until_holiday"),
+        F.datediff(F.last(hday, ignorenulls=True).over(future), "day").alias("days_until_holiday"),
         F.sum(promo).over(by_day.rowsBetween(-6, 0)).cast("int").alias("promo_last7"),
         F.sum(promo).over(by_day.rowsBetween(0, 6)).cast("int").alias("promo_next7"))
     attrs = stores.select("store_id", "store_type", "competition_open_year", "competition_open_month")
@@ -234,7 +234,7 @@ def _store_day_features(store_days: DataFrame, stores: DataFrame) -> DataFrame:
     return feats.join(attrs, "store_id", "left").select(
         "store_id", "day", "sales", "open", "promo", "store_type", "days_since_holiday",
         "days_until_holiday", "promo_last7", "promo_next7",
-        F.greatest(months, F.lit(0)).cast("int").alias("competition_months"))
+        F.when(months.isNotNull(), F.greatest(months, F.lit(0))).cast("int").alias("competition_months"))
 
 
 def store_day_features_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

@@ -123,8 +123,9 @@ f AS (
 )
 SELECT w.store_id, day, sales, open, promo, s.store_type, days_since_holiday, days_until_holiday,
        promo_last7, promo_next7,
-       CAST(greatest(12 * (year(day) - s.competition_open_year)
-                     + (month(day) - s.competition_open_month), 0) AS INTEGER) AS competition_months
+       CASE WHEN s.competition_open_year IS NOT NULL AND s.competition_open_month IS NOT NULL
+            THEN CAST(greatest(12 * (year(day) - s.competition_open_year)
+                               + (month(day) - s.competition_open_month), 0) AS INTEGER) END AS competition_months
 FROM w LEFT JOIN stores s USING (store_id)"""
 
 STORE_WEEKLY_SALES_SQL = f"""WITH {LATEST_STORE_DAYS_CTE},

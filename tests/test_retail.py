@@ -75,3 +75,18 @@ def test_pareto_keeps_first_item_reaching_the_cut(spark, sf001):
         items.sort(key=lambda r: r.rank)
         assert [r.rank for r in items] == list(range(1, len(items) + 1))
         assert all(r.cum_share < 0.8 for r in items[:-1])
+
+
+def test_a_rerun_of_one_day_keeps_the_quarantine_of_the_others(spark, sf001, tmp_path):
+    retail.receipt_lines_clean_job(spark, sf001, str(tmp_path))
+    quarantine = lambda: sorted(map(str, spark.read.parquet(f"{tmp_path}/quarantine/receipt_lines").collect()))
+    before = quarantine()
+    day = spark.read.parquet(f"{sf001}/receipt_lines.parquet").where("sales is null").first().day
+    retail.receipt_lines_clean_job(spark, sf001, str(tmp_path), [day])
+    assert before and quarantine() == before
+
+
+def test_unknown_competition_has_no_months(spark, sf001):
+    unknown = {r.store_id for r in spark.read.parquet(f"{sf001}/stores.parquet").where("competition_open_year is null").collect()}
+    months = {(r.store_id in unknown, r.competition_months is None) for r in retail.store_day_features(spark, sf001).collect()}
+    assert months == {(True, True), (False, False)}
