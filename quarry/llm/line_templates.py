@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.quality_rules import SPACE
-from quarry.llm.storage import stage_table
+from quarry.llm.storage import broadcast_if_small, stage_table
 from quarry.sources.tables import read_table
 
 
@@ -78,11 +78,12 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", rules: TemplateRul
 
 def _cut(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Removes the dropped lines from the documents that hold any."""
-    held = docs.select("id", F.explode(F.array_distinct("lines")).alias("line")).join(dropped, "line") \
-        .groupBy("id").agg(F.collect_list("line").alias("dropped"))
+    places = docs.select("id", F.posexplode("lines").alias("at", "line"))
+    held = stage_table(places.join(broadcast_if_small(dropped), "line").groupBy("id").agg(
+        F.collect_list("at").alias("dropped")), "dropped-lines")
     kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda x: ~F.array_contains("dropped", x)))
-    out = docs.join(held, "id", "left").withColumn("kept", kept)
+        F.filter("lines", lambda _, i: ~F.array_contains("dropped", i)))
+    out = docs.join(broadcast_if_small(held), "id", "left").withColumn("kept", kept)
     size = lambda c: F.coalesce(F.when(F.col(c).isNotNull(), F.size(c)), F.lit(0)).cast("long")
     return out.select("row", size("lines").alias("n_lines"), (size("lines") - size("kept")).alias("n_dropped"),
                       F.coalesce(F.array_join("kept", "\n"), F.lit("")).alias("kept_text"))
