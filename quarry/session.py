@@ -8,6 +8,7 @@ absent, which is the case for local runs and tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -41,9 +42,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; creates a private one only when unset."""
+    """The shared checkpoint folder; local sessions without one get a private folder.
+
+    On a cluster a missing setting is an error: other machines could not read
+    what is written to a folder of this one.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="quarry-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
