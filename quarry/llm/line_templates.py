@@ -2,10 +2,13 @@
 
 Boilerplate lines often differ in a name or a number.  As in a log parser's
 fixed-depth tree, lines are filed by their number of words and their leading
-words, with numbers masked.  In each leaf that enough documents reach, a word
-that enough lines hold at the same place is constant and every other word is a
-variable field.  Lines reduced to their constants are templates; those that
-recur across documents and consist mostly of constants are dropped.
+words, with numbers masked.  In each leaf that enough documents reach, the words
+that many lines hold at the same place are constant and the others are variable
+fields.  How many are needed depends on the template: in a large corpus each
+value of a field is common too, only less so than the words around it.  So every
+level of frequency is tried, each twice the one below.  Lines reduced to their
+constants are templates; a line is dropped if one of its templates recurs across
+documents and consists mostly of constants.
 
 All counts are grouped sums over all lines, so no leaf is gathered anywhere.
 
@@ -49,15 +52,23 @@ def _leaf(line: Column, rules: TemplateRules) -> Column:
 def recurring_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``line`` texts among (``line``, ``leaf``, ``documents``) that a recurring template covers."""
     lines = lines.withColumn("id", F.xxhash64("line", F.lit("line")))
-    words = lines.select("id", "leaf", "documents", F.posexplode(_words(F.col("line"))).alias("at", "word"))
-    constant = words.groupBy("leaf", "at", "word").agg(F.sum("documents").alias("n")) \
-        .where(F.col("n") >= rules.min_documents).drop("n")
-    fixed = words.join(constant, ["leaf", "at", "word"]).groupBy("id", "leaf", "documents").agg(
-        F.count(F.lit(1)).alias("constants"), F.sum(F.xxhash64("at", "word").cast("decimal(38,0)")).alias("template"))
-    recurring = fixed.groupBy("leaf", "template").agg(F.sum("documents").alias("n")).where(F.col("n") >= rules.min_documents)
-    known = fixed.join(recurring, ["leaf", "template"]).select("id", "constants")
-    return lines.join(known, "id").where(
-        100 * F.col("constants") >= rules.min_constant * F.size(_words(F.col("line")))).select("line")
+    split = _words(F.col("line"))
+    words = lines.select("id", "leaf", "documents", F.size(split).alias("n_words"), F.posexplode(split).alias("at", "word"))
+    common = words.groupBy("leaf", "at", "word").agg(F.sum("documents").alias("n")) \
+        .where(F.col("n") >= rules.min_documents) \
+        .select("leaf", "at", "word", F.floor(F.log2(F.col("n") / rules.min_documents)).cast("int").alias("level"))
+    held = words.join(common, ["leaf", "at", "word"]).groupBy("id", "leaf", "documents", "n_words").agg(
+        F.collect_list(F.struct("level", F.xxhash64("at", "word").alias("place"))).alias("held"))
+    # One candidate per level: the words that are at least so common, whatever fills the other places.
+    candidates = F.transform(F.array_distinct("held.level"), lambda level: F.array_sort(F.transform(
+        F.filter("held", lambda w: w["level"] >= level), lambda w: w["place"])))
+    mostly = F.filter(candidates, lambda c: 100 * F.size(c) >= rules.min_constant * F.col("n_words"))
+    templates = stage_table(held.select("id", "leaf", "documents", F.explode(F.transform(
+        mostly, lambda c: F.xxhash64(c))).alias("template")), "line-templates")
+    recurring = templates.groupBy("leaf", "template").agg(F.sum("documents").alias("n")) \
+        .where(F.col("n") >= rules.min_documents)
+    known = templates.join(recurring, ["leaf", "template"]).select("id").distinct()
+    return lines.join(known, "id").select("line")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", rules: TemplateRules = TemplateRules(),

@@ -59,6 +59,19 @@ def test_templates_drop_lines_with_variable_fields(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [50, 500, 5000])
+def test_fields_stay_variable_in_a_large_corpus(spark, size):
+    # Made-up page footers, next to a rarer one that begins with the same words.
+    own = [str(i).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(size)]
+    rows = [(i, f"{own[i]} is a text of its own\nThis page was last edited by name{'abcdefghij'[i % 10]}{'vwxyz'[i // 10 % 5]} on a "
+                f"{'mtwhfsu'[i % 7]}-day in the month of {'abcdefghijkl'[i % 12]}") for i in range(size)]
+    rows += [(size + i, f"This page was last printed for {'abcdefghijklmnop'[i]} at the desk of our town library today")
+             for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.row.doc_id: r.kept_text for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: t.split("\n")[0] if i < size else "" for i, t in rows}
+
+
 @pytest.mark.parametrize("table", ["sf01", "odd"])
 def test_lines_found_in_many_documents_go(spark, request, table):
     folder = request.getfixturevalue(table)
