@@ -13,8 +13,9 @@ documents and consists mostly of constants.
 All counts are grouped sums over all lines, so no leaf is gathered anywhere.
 
 Defined results: a null text has no lines and gives an empty text; blank lines
-and lines of fewer than three words stay; rows are counted as documents of
-their own, repeats included.
+stay; one or two words without a letter, such as a table cell, recur only as
+they stand, since masked numbers would leave nothing constant; rows are counted
+as documents of their own, repeats included.
 """
 
 from __future__ import annotations
@@ -34,18 +35,20 @@ class TemplateRules:
     """``depth``: leading words in the tree; ``min_constant``: percentage of constant words in a template."""
 
     depth: int = 3
-    min_words: int = 3
     min_documents: int = 10
     min_constant: int = 60
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.regexp_replace(F.btrim(line, F.lit(SPACE)), "[0-9]+", "0"), "[ \\t-\\r]+")
+    """The words of a line, with numbers masked; a blank line has one empty word."""
+    plain = F.btrim(line, F.lit(SPACE))
+    cell = plain.rlike("^[^\\p{L} \\t-\\r]+([ \\t-\\r]+[^\\p{L} \\t-\\r]+)?$")
+    return F.split(F.when(cell, plain).otherwise(F.regexp_replace(plain, "[0-9]+", "0")), "[ \\t-\\r]+")
 
 
 def _leaf(line: Column, rules: TemplateRules) -> Column:
-    """The leaf of a line, or null for lines that are too short."""
-    return F.transform(F.array(_words(line)), lambda words: F.when(F.size(words) >= rules.min_words, F.xxhash64(
+    """The leaf of a line, or null for a blank line."""
+    return F.transform(F.array(_words(line)), lambda words: F.when(words[0] != "", F.xxhash64(
         F.size(words), *[F.get(words, F.lit(i)) for i in range(rules.depth)])))[0]
 
 

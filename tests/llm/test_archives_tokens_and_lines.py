@@ -54,7 +54,7 @@ def test_templates_drop_lines_with_variable_fields(spark):
     got = {r.row.doc_id: r for r in drop_recurring_lines(docs, rules=TemplateRules(min_documents=5, depth=2)).collect()}
     assert len(got) == 33
     for i in range(30):
-        assert got[i].kept_text.split("\n") == ["", "ok", f"{names[i]} met {names[-i]} once"] and got[i].n_dropped == 2
+        assert got[i].kept_text.split("\n") == ["", f"{names[i]} met {names[-i]} once"] and got[i].n_dropped == 3
     assert [got[i].kept_text for i in (40, 41, 42)] == ["", "", "Posted by nobody else"]
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
@@ -72,6 +72,14 @@ def test_fields_stay_variable_in_a_large_corpus(spark, size):
     assert got == {i: t.split("\n")[0] if i < size else "" for i, t in rows}
 
 
+def test_short_lines_recur_too(spark):
+    own = "abcdefghijklmnopqrst"
+    rows = [(i, f"Read more\n{own[i]}\nMenu\n \n{100 + i}\n7.5\nPage {i}\n{own[i]} more") for i in range(20)]
+    docs = spark.createDataFrame([*rows, (20, "Read\nmore\nMenu more")], "doc_id bigint, text string")
+    got = {r.row.doc_id: r.kept_text for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: f"{own[i]}\n \n{100 + i}\n{own[i]} more" for i in range(20)} | {20: "Read\nmore\nMenu more"}
+
+
 @pytest.mark.parametrize("table", ["sf01", "odd"])
 def test_lines_found_in_many_documents_go(spark, request, table):
     folder = request.getfixturevalue(table)
@@ -79,7 +87,7 @@ def test_lines_found_in_many_documents_go(spark, request, table):
     holders = {}
     for i, t in texts:
         for line in set((t or "").split("\n")):
-            if len(line.split()) >= 3:
+            if line.split():
                 holders.setdefault(line, set()).add(i)
     common = {line for line, ids in holders.items() if len(ids) >= 10}
     rows = {r.doc_id: r for r in document_lines(spark, folder).collect()}
