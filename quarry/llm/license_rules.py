@@ -110,11 +110,11 @@ NAMES = [
     ("zpl-2.1", r"zope public license", "zpl 2 1"),
 ]
 
-#: Label; a word that the passage must hold; a passage of the licence's or the notice's own text.
+#: Label; a word of the passage, which texts must hold to be searched; a passage of the licence's or the notice's own text.
 PASSAGES = [
     ("all-rights-reserved", "reserved", r"all rights reserved"),
     ("apache-2.0", "compliance", r"you may not use this file except in compliance with the license"),
-    ("artistic-2.0", "package", r"everyone is permitted to copy and distribute verbatim copies of this license document"),
+    ("artistic-2.0", "verbatim", r"everyone is permitted to copy and distribute verbatim copies of this license document"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software"),
@@ -125,7 +125,7 @@ PASSAGES = [
     ("gpl-2.0-or-later", "later", r"either version 2 of the license or at your option any later version"),
     ("gpl-3.0-or-later", "later", r"either version 3 of the license or at your option any later version"),
     ("isc", "hereby", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-    ("mit", "sublicense", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "obtaining", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl-2.0", "mozilla", r"this source code form is subject to the terms of the mozilla public license"),
     ("no-warranty", "warranty", r"(?:the )?software is provided as is without warranty of any kind"),
     ("ofl-1.1", "font", r"this font software is licensed under the sil open font license"),

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from quarry.llm.license_rules import build_rules
+from quarry.llm.license_rules import PASSAGES, build_rules
 from quarry.llm.license_scan import PHRASES, document_licenses, scan_licenses, scan_text
 
 RULES = build_rules()
@@ -44,6 +44,12 @@ def test_every_rule_is_reachable():
     assert len(RULES) > 200 and all(r.keyword for r in RULES)
 
 
+def test_shortened_notices_are_found():
+    assert all(keyword in passage for _, keyword, passage in PASSAGES)
+    text = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    assert scan_text(text, RULES)[5] == "mit"
+
+
 @pytest.mark.parametrize("table", ["sf01", "odd"])
 def test_whole_table(spark, request, table):
     folder = request.getfixturevalue(table)
