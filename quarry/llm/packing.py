@@ -18,6 +18,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -54,16 +55,15 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = (e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return [pack(f"<{len(ids)}I", *ids) for ids in found]
 
     def _words(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
         new = [i for i, ids in enumerate(found) if ids is None]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
         for i, ids in zip(new, self._encode([words[i] for i in new])):
             found[i] = ids
-            if len(ids) <= KNOWN_BYTES:
+            if len(ids) <= KNOWN_BYTES and len(self.known) < KNOWN_WORDS:
                 self.known[words[i]] = ids
         return found
 
@@ -74,7 +74,7 @@ class TextEncoder:
             return self._encode(texts.to_pylist())
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        ids = self._words(words.dictionary.to_pylist())
+        ids = self._words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         joined = pa.array(ids, pa.binary()).take(words.indices)
         bounds = joined.buffers()[1]
         ends = np.frombuffer(bounds, np.int32)[split.offsets.to_numpy() - split.offsets[0].as_py()]
@@ -95,7 +95,7 @@ def tokenize_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str
     ``ids`` holds 32-bit little-endian numbers; ``start`` counts the document's ids before the piece.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
+        end = pack("<I", end_id)
         for batch in pieces(batches):
             of, starts, cuts = [], [], []
             for row, ids in enumerate(text_encoder(model).encode(batch.column(1))):
