@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -80,6 +83,55 @@ def test_short_lines_recur_too(spark):
     assert got == {i: f"{own[i]}\n \n{100 + i}\n{own[i]} more" for i in range(20)} | {20: "Read\nmore\nMenu more"}
 
 
+def without_templates(texts: list[str | None], fewest: int = 10) -> list[str]:
+    """The rule for recurring lines, one line after the other."""
+    def words(line: str) -> tuple:
+        line = line.strip(" \t\n\v\f\r")
+        letters = any(c.isalpha() for c in line)
+        return tuple(re.split("[ \t-\r]+", re.sub("[0-9]+", "0", line))) if letters else (line,)
+
+    holders, common, found = Counter(), Counter(), defaultdict(set)
+    for t in texts:
+        holders.update(set((t or "").split("\n")))
+    split = {line: words(line) for line in holders}
+    leaf = {line: (len(w), *w[:3]) for line, w in split.items() if w != ("",)}
+    for line in leaf:
+        common.update({(leaf[line], i, w): holders[line] for i, w in enumerate(split[line])})
+
+    def templates(line: str) -> set:
+        levels = {i: math.floor(math.log2(n / fewest)) for i, w in enumerate(split[line]) if (n := common[leaf[line], i, w]) >= fewest}
+        made = {tuple((i, split[line][i]) for i, v in levels.items() if v >= level) for level in levels.values()}
+        return {(leaf[line], t) for t in made if 100 * len(t) >= 60 * len(split[line])}
+
+    of = {line: templates(line) for line in leaf}
+    for i, t in enumerate(texts):
+        for line in (t or "").split("\n"):
+            for template in of.get(line, ()):
+                found[template].add(i)
+    return ["\n".join(x for x in (t or "").split("\n") if all(len(found[m]) < fewest for m in of.get(x, ()))) for t in texts]
+
+
+@pytest.mark.parametrize("table", ["sf01", "odd"])
+def test_whole_table_matches_the_plain_rule(spark, request, table):
+    docs = spark.read.parquet(f"{request.getfixturevalue(table)}/documents.parquet")
+    got = [(r.row.text, r.kept_text) for r in drop_recurring_lines(docs).collect()]
+    kept = without_templates([t for t, _ in got])
+    assert len(got) == docs.count() and [k for _, k in got] == kept and any(k != (t or "") for t, k in got)
+
+
+def test_numbers_and_lines_of_a_single_document_stay(spark):
+    # Made-up tables of numbers, a price list within one text, and one row that all texts share.
+    pick = random.Random(8)
+    row = lambda: f"{pick.randint(10_000, 99_999)} {pick.randint(100, 999)} 0.{pick.randint(100, 999)}"
+    texts = ["\n".join([*(row() for _ in range(5)), "100 200 0.5"]) for _ in range(30)]
+    texts.append("\n".join(f"The price of green tea in {chr(97 + i) * 3}" for i in range(12)))
+    texts += [f"The cost of black tea in {chr(97 + i) * 4}\nThe cost of black tea in {chr(97 + i) * 5}" for i in range(9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.row.doc_id: r.kept_text for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: t.removesuffix("\n100 200 0.5") for i, t in enumerate(texts)}
+    assert [got[i] for i in range(len(texts))] == without_templates(texts)
+
+
 @pytest.mark.parametrize("table", ["sf01", "odd"])
 def test_lines_found_in_many_documents_go(spark, request, table):
     folder = request.getfixturevalue(table)
