@@ -11,6 +11,7 @@ rows are judged one by one, so repeats get equal results.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,9 +50,16 @@ def detect(text: str, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
             found += [(*m.span(), rule) for m in rule.pattern.finditer(text)]
     found.sort(key=lambda x: (-x[2].priority, x[0] - x[1], x[0], x[2].label))
     kept: list[tuple[int, int, Rule]] = []
+    # Of the kept intervals those that lie in no other, so that starts and ends both rise.
+    starts: list[int] = []
+    ends: list[int] = []
     for start, end, rule in found:
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
+        at = bisect_right(starts, start)
+        if at and ends[at - 1] >= end:
+            continue
+        kept.append((start, end, rule))
+        first, last = bisect_left(starts, start), bisect_right(ends, end)
+        starts[first:last], ends[first:last] = [start], [end]
     return kept
 
 
