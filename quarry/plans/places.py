@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -144,7 +145,9 @@ def nearest_dense_cells(cells: DataFrame, k: int = 20) -> DataFrame:
     n_lat_blocks = int(180 / (CELL_DEGREES * BLOCK_CELLS))
     others = cells.select(F.col("lat_cell").alias("near_lat_cell"), F.col("lon_cell").alias("near_lon_cell"),
                           F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"),
-                          F.col("blat").alias("_blat"), F.col("blon").alias("_blon"))
+                          F.col("blat").alias("_blat"),
+                          # A cell at longitude 180 lies in the block that begins at -180.
+                          (F.pmod(F.col("blon") + n_lon_blocks // 2, F.lit(n_lon_blocks)) - n_lon_blocks // 2).alias("_blon"))
     pending = cells
     done: list[DataFrame] = []
     radius = 1
@@ -282,8 +285,8 @@ def mean_shift_modes(points: DataFrame, bandwidth: float = BANDWIDTH) -> DataFra
     the globe rather than by the number of check-ins.  Each seed moves to
     the weighted mean of the fine cells whose centre lies within the
     bandwidth, found through the 3 x 3 bandwidth cells around it, until no
-    seed moves more than the tolerance.  Modes within a bandwidth of a
-    stronger mode (more check-ins in its window) are dropped.
+    seed moves more than the tolerance.  A mode is dropped if a stronger mode
+    (more check-ins in its window) that stays lies within a bandwidth of it.
     """
     fine = bandwidth / FINE_STEPS
     cells = points.groupBy(F.floor(F.col("latitude") / fine).alias("_fr"), F.floor(F.col("longitude") / fine).alias("_fc")).agg(
@@ -314,16 +317,33 @@ def mean_shift_modes(points: DataFrame, bandwidth: float = BANDWIDTH) -> DataFra
         if current.filter(F.col("_shift") > SHIFT_TOLERANCE).isEmpty():
             break
     modes = current.filter(F.col("checkins") > 0).select("seed", "lat", "lon", "checkins")
+    return strongest_apart(modes, bandwidth)
+
+
+def strongest_apart(modes: DataFrame, bandwidth: float) -> DataFrame:
+    """The modes that stay when each, from the strongest down, drops all weaker ones within ``bandwidth``.
+
+    Modes without a stronger one nearby stay in any case.  They drop their
+    neighbours, which frees the modes that only those would have dropped.
+    """
     strength = F.struct(F.col("checkins"), -F.col("lat"), -F.col("lon"), F.col("seed"))
-    ranked = modes.withColumn("_s", strength)
-    near = ranked.select("seed", "lat", "lon", "_s", F.inline(_neighbour_cells("lat", "lon", bandwidth)))
-    others = ranked.select(F.col("seed").alias("o_seed"), F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"),
-                           F.col("_s").alias("o_s"), F.floor(F.col("lat") / bandwidth).alias("r"),
-                           F.floor(F.col("lon") / bandwidth).alias("c"))
-    beaten = near.join(others, ["r", "c"]).filter(
-        (F.pow(F.col("o_lat") - F.col("lat"), 2) + F.pow(F.col("o_lon") - F.col("lon"), 2) <= bandwidth ** 2)
-        & (F.col("o_s") > F.col("_s"))).select("seed").distinct()
-    return modes.join(beaten, "seed", "left_anti")
+    open_modes, kept = cut_lineage(modes.withColumn("_s", strength)), []
+
+    def near(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pairs of a mode of ``left`` and a stronger one of ``right`` within the bandwidth."""
+        others = right.select(F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"), F.col("_s").alias("o_s"),
+                              F.floor(F.col("lat") / bandwidth).alias("r"), F.floor(F.col("lon") / bandwidth).alias("c"))
+        blocks = left.select("seed", "lat", "lon", "_s", F.inline(_neighbour_cells("lat", "lon", bandwidth)))
+        return blocks.join(others, ["r", "c"]).filter(
+            (F.pow(F.col("o_lat") - F.col("lat"), 2) + F.pow(F.col("o_lon") - F.col("lon"), 2) <= bandwidth ** 2)
+            & (F.col("o_s") > F.col("_s"))).select("seed").distinct()
+
+    while not kept or not open_modes.isEmpty():
+        stays = cut_lineage(open_modes.join(near(open_modes, open_modes), "seed", "left_anti"))
+        kept.append(stays)
+        rest = open_modes.join(stays, "seed", "left_anti")
+        open_modes = cut_lineage(rest.join(near(rest, stays), "seed", "left_anti"))
+    return reduce(DataFrame.unionByName, kept).drop("_s")
 
 
 def checkin_hotspots(spark: SparkSession, tables_dir: str, bandwidth: float = BANDWIDTH) -> DataFrame:

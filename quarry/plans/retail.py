@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.distributions import normal_two_sided_p, t_quantile
 from quarry.operators.dedupe import latest_per_key
-from quarry.operators.ranking import quantile_columns
+from quarry.operators.ranking import quantile_columns, value_counts_with_rank
 from quarry.session import output_dir
-from quarry.sources.sinks import write_parquet, write_partitions_replacing, write_quarantine
-from quarry.sources.tables import read_table
+from quarry.sources.sinks import read_if_present, write_days, write_parquet, write_quarantine, write_quarantine_days
+from quarry.sources.tables import read_schema, read_table
 
 MONEY = "decimal(24,6)"
 # A sales text after trimming: optional minus, digits with optional '.'
@@ -36,15 +37,18 @@ def money_sum(col) -> F.Column:
 # --------------------------------------------------------------------------- receipts
 
 def split_receipt_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parses the decimal-comma ``sales`` text; returns (good lines, bad lines with reason)."""
+    """Parses the decimal-comma ``sales`` text; returns (good lines, bad lines with reason).
+
+    Copies of a bad line are removed here; those of a good line go when lines are resolved by key.
+    """
     text = trim_ws(F.col("sales"))
     reason = (F.when(F.col("sales").isNull(), F.lit("null sales"))
               .when(text == "", F.lit("empty sales"))
               .when(~text.rlike(SALES_PATTERN), F.lit("unparseable sales")))
-    parsed = raw.distinct().withColumn("reason", reason)
+    parsed = raw.withColumn("reason", reason)
     amount = F.regexp_replace(F.regexp_replace(text, r"\.", ""), ",", ".").cast("double")
     good = parsed.filter(F.col("reason").isNull()).withColumn("amount", amount).drop("reason", "sales")
-    bad = parsed.filter(F.col("reason").isNotNull())
+    bad = parsed.filter(F.col("reason").isNotNull()).distinct()
     return good, bad
 
 
@@ -68,8 +72,8 @@ def receipt_lines_clean_job(spark: SparkSession, tables_dir: str, out_dir: str,
     if days:
         raw = raw.filter(F.col("day").isin(days))
     clean, bad = clean_receipt_lines(raw)
-    write_partitions_replacing(bad, os.path.join(out_dir, "quarantine", "receipt_lines"), ["day"])
-    written = write_partitions_replacing(clean, os.path.join(out_dir, "receipt_lines_clean"), ["day"])
+    write_quarantine_days(bad, os.path.join(out_dir, "quarantine", "receipt_lines"), days)
+    written = write_days(clean, os.path.join(out_dir, "receipt_lines_clean"), days)
     return written.select("txn_id", "line_no", "store_id", "day", "article_id", "qty", "amount", "booked_at")
 
 
@@ -118,6 +122,19 @@ def store_period_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
         (sales / F.col("trading_days")).alias("sales_per_day"))
 
 
+def receipt_weekday_intervals(spark: SparkSession, tables_dir: str, level: float = 0.95) -> DataFrame:
+    """Mean receipt value per weekday (Monday 0) with its Student t interval; a receipt counts on its first day."""
+    receipts = clean_lines(spark, tables_dir, ["day"]).groupBy("txn_id").agg(
+        F.min("day").alias("day"), money_sum("amount").cast("double").alias("value"))
+    per_day = receipts.groupBy(F.weekday("day").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("receipts"), F.avg("value").alias("mean"),
+        F.when(F.count(F.lit(1)) > 1, F.stddev_samp("value")).alias("std"))
+    half = t_quantile(F.lit((1 + level) / 2), F.col("receipts") - 1) * F.col("std") / F.sqrt("receipts")
+    return per_day.withColumn("_half", half).select(
+        "weekday", "receipts", "mean", "std", (F.col("mean") - F.col("_half")).alias("lower"),
+        (F.col("mean") + F.col("_half")).alias("upper"))
+
+
 def article_pareto_share(spark: SparkSession, tables_dir: str, cut: float = 0.8) -> DataFrame:
     """Per article group, the best sellers that together reach ``cut`` of group sales.
 
@@ -208,10 +225,51 @@ def latest_store_days(store_days: DataFrame) -> DataFrame:
     return latest_per_key(store_days, ["store_id", "day"], ["loaded_at", "sales"], extra_count="versions")
 
 
+STORE_DAY_COLUMNS = ["store_id", "day", "sales", "customers", "open", "loaded_at"]
+
+
+def merge_store_days(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Merges one delivery of store days into the table at ``target``.
+
+    Every delivery leaves a full copy of the table in a folder named after it, and
+    the last one counts.  ``batch_id`` grows from delivery to delivery, so one that
+    is applied again after a stop is passed over.
+    """
+    spark = batch.sparkSession
+    rows = batch.select(*STORE_DAY_COLUMNS, F.lit(1).cast("long").alias("versions"))
+    current = current_store_days(spark, target)
+    if current is not None:
+        if (current.agg(F.max("batch")).first()[0] or 0) >= batch_id:
+            return
+        rows = rows.unionByName(current.drop("batch"))
+    newest = F.max(F.struct("loaded_at", "sales", "customers", "open")).alias("newest")
+    merged = rows.groupBy("store_id", "day").agg(newest, F.sum("versions").alias("versions"))
+    merged.select("store_id", "day", "newest.*", "versions").write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+
+def current_store_days(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table after the last delivery, or None before the first."""
+    schema = read_schema("store_days", STORE_DAY_COLUMNS).add("versions", "long").add("batch", "long")
+    saved = read_if_present(spark, target, schema)
+    return saved.where(F.col("batch") == (saved.agg(F.max("batch")).first()[0] or 0)) if saved is not None else None
+
+
+def store_days_upsert_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Applies the deliveries of each quarter of a year in turn; a restart goes on after the last one applied."""
+    store_days = read_table(spark, tables_dir, "store_days")
+    number = 4 * F.year("loaded_at") + F.quarter("loaded_at")
+    target = os.path.join(out_dir, "store_days")
+    for batch_id in sorted(r["id"] for r in store_days.select(number.alias("id")).distinct().collect()):
+        merge_store_days(store_days.where(number == batch_id), target, batch_id)
+    current = current_store_days(spark, target)
+    if current is None:
+        current = store_days.limit(0).withColumn("versions", F.lit(0).cast("long"))
+    return current.select(*STORE_DAY_COLUMNS, "versions")
+
+
 def store_days_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current store-day table as the upsert of every delivery produces it."""
-    cur = latest_store_days(read_table(spark, tables_dir, "store_days"))
-    return cur.select("store_id", "day", "sales", "customers", "open", "loaded_at", "versions")
+    """The current store-day table after all deliveries (whole job, written to a fresh output folder)."""
+    return store_days_upsert_job(spark, tables_dir, output_dir(spark, "store_days_upsert"))
 
 
 def _store_day_features(store_days: DataFrame, stores: DataFrame) -> DataFrame:
@@ -267,6 +325,32 @@ def store_weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("days", F.lit(0)).cast("long").alias("days"))
 
 
+def signed_rank_tests(differences: DataFrame, key: str) -> DataFrame:
+    """Wilcoxon signed-rank test of the column ``d`` per ``key``: rank sums, z with ties allowed for, and p."""
+    counts = differences.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
+    moved = differences.filter("d <> 0").select(key, F.abs("d").alias("size"), (F.col("d") > 0).alias("up"))
+    ranks = value_counts_with_rank(moved, "size", [key])
+    sums = moved.join(ranks, [key, "size"]).groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("up"), F.col("avg_rank")).otherwise(0.0)).alias("w_plus"),
+        F.sum(F.when(F.col("up"), 0.0).otherwise(F.col("avg_rank"))).alias("w_minus"),
+        F.sum(F.col("_n") * F.col("_n") - 1).cast("double").alias("ties"))  # t * t - 1 from each of t tied values
+    n = F.col("n")
+    z = (F.least("w_plus", "w_minus") - n * (n + 1) / 4) / F.sqrt(n * (n + 1) * (2 * n + 1) / 24 - F.col("ties") / 48)
+    tested = counts.join(sums.withColumn("z", z), key, "left").fillna(0, ["n"]).fillna(0.0, ["w_plus", "w_minus"])
+    return tested.select(key, "total", "n", "w_plus", "w_minus", F.least("w_plus", "w_minus").alias("w"), "z",
+                         normal_two_sided_p(F.col("z")).alias("p"))
+
+
+def store_promo_signed_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekday, whether stores sell more on promotion days than on others."""
+    cur = latest_store_days(read_table(spark, tables_dir, "store_days")).filter("open")
+    mean = lambda promo: (F.sum(F.when(F.col("promo") == promo, F.col("sales").cast(MONEY))).cast("double")
+                          / F.count_if(F.col("promo") == promo))
+    both = cur.groupBy("day_of_week", "store_id").agg(
+        F.when(F.count_if(F.col("promo")) * F.count_if(~F.col("promo")) > 0, mean(True) - mean(False)).alias("d"))
+    return signed_rank_tests(both.filter("d is not null"), "day_of_week").withColumnRenamed("total", "stores")
+
+
 def store_rolling_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 7-row mean and sample std of daily sales and the lag-7 difference."""
     cur = latest_store_days(read_table(spark, tables_dir, "store_days"))

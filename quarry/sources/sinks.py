@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.session import cut_lineage
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -29,14 +33,47 @@ def write_partitions_replacing(df: DataFrame, path: str, partition_by: list[str]
     columns first, so each partition gets a few files rather than one per
     task; adaptive execution splits a partition that holds too many rows.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there."""
     try:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def write_days(df: DataFrame, path: str, days: list | None = None) -> DataFrame:
+    """Writes a table with one folder per ``day``: the whole table, or only the given days.
+
+    A given day without rows in ``df`` is empty afterwards; other days stay.
+    """
+    if days is None:
+        df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy("day").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    write_partitions_replacing(df, path, ["day"])
+    for day in set(days) - {r["day"] for r in df.select("day").distinct().collect()}:
+        df.drop("day").limit(0).write.mode("overwrite").parquet(os.path.join(path, f"day={day}"))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_quarantine_days(bad: DataFrame, path: str, days: list | None = None) -> DataFrame:
+    """Writes rejected rows: the whole quarantine, or the given days in place of their earlier rows.
+
+    A quarantine is small, so it is kept in few files and written anew.
+    """
+    earlier = read_if_present(bad.sparkSession, path, bad.schema) if days is not None else None
+    if earlier is not None:
+        others = earlier.where(F.col("day").isNull() | ~F.col("day").isin(days))
+        bad = cut_lineage(bad.unionByName(others))
+    bad.write.mode("overwrite").parquet(path)
+    return bad.sparkSession.read.schema(bad.schema).parquet(path)
 
 
 def write_quarantine(bad: DataFrame, path: str) -> DataFrame:

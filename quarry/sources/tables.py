@@ -76,6 +76,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_schema(name: str, columns: list[str]) -> T.StructType:
+    """The declared types of some columns of a table."""
+    return T.StructType([SCHEMAS[name][c] for c in columns])
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None):
     """A file stream over table ``name``: its folder of Parquet files, or its one file.
 

@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.dedupe import latest_per_key
 from quarry.session import cut_lineage, output_dir
-from quarry.sources.sinks import write_partitions_replacing
+from quarry.sources.sinks import read_if_present, write_partitions_replacing
 from quarry.sources.tables import stream_table
 
 KEYS = ["series_id", "ts"]
@@ -27,19 +26,12 @@ ORDER = ["arrived_at", "value"]
 COLUMNS = ["series_id", "ts", "metric", "value", "arrived_at"]
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_into(batch: DataFrame, target: str) -> None:
     """Merges one batch of readings into the day-partitioned table at ``target``."""
     spark = batch.sparkSession
     latest = latest_per_key(batch.select(*COLUMNS), KEYS, ORDER).withColumn("day", F.to_date("ts"))
     latest = cut_lineage(latest)
-    current = _existing(spark, target)
+    current = read_if_present(spark, target, latest.schema)
     if current is not None:
         touched = current.join(latest.select("day").distinct(), "day", "left_semi")
         latest = latest_per_key(touched.select(*COLUMNS, "day").unionByName(latest), KEYS, ORDER)

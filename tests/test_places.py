@@ -77,3 +77,20 @@ def test_mean_shift_finds_two_made_up_clusters(spark):
     assert list(modes.checkins) == [60, 40, 1]
     assert abs(modes.lat.iloc[0] - 10.003) < 1e-3 and abs(modes.lon.iloc[0] - 20.002) < 1e-3
     assert abs(modes.lat.iloc[1] - (-29.998)) < 1e-3
+
+
+def test_cells_at_the_date_line_are_neighbours(spark):
+    cells = spark.createDataFrame([(100, 1800, 20, 10.05, 180.0), (100, -1800, 20, 10.05, -179.95), (101, 1799, 20, 10.15, 179.95),
+                                   (-300, 5, 20, -29.95, 0.55)], "lat_cell int, lon_cell int, checkins long, lat double, lon double")
+    nearest = {}
+    for r in places.nearest_dense_cells(cells, k=3).collect():
+        nearest.setdefault((r.lat_cell, r.lon_cell), []).append((r["rank"], r.near_lat_cell, r.near_lon_cell))
+    assert {k: len(v) for k, v in nearest.items()} == {(100, 1800): 3, (100, -1800): 3, (101, 1799): 3, (-300, 5): 3}
+    assert sorted(nearest[100, 1800])[0] == (1, 100, -1800) and sorted(nearest[100, -1800])[0] == (1, 100, 1800)
+
+
+def test_dropped_modes_lie_near_a_kept_one(spark):
+    # A chain of made-up modes, each beaten by the next: dropping one must free those that only it beats.
+    chain = [(f"s{i}", 10.0 + 0.15 * i, 20.0, 100 + i) for i in range(7)] + [("far", -40.0, 3.0, 1)]
+    kept = places.strongest_apart(spark.createDataFrame(chain, "seed string, lat double, lon double, checkins long"), 0.2)
+    assert {r.seed for r in kept.collect()} == {"s6", "s4", "s2", "s0", "far"}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.distributions import t_ppf
 from quarry.plans import retail, retail_sql
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, duckdb_frame
 
 CASES = [
     ("receipt_lines_clean", retail.receipt_lines_clean, retail_sql.RECEIPT_LINES_CLEAN_SQL),
@@ -90,3 +93,73 @@ def test_unknown_competition_has_no_months(spark, sf001):
     unknown = {r.store_id for r in spark.read.parquet(f"{sf001}/stores.parquet").where("competition_open_year is null").collect()}
     months = {(r.store_id in unknown, r.competition_months is None) for r in retail.store_day_features(spark, sf001).collect()}
     assert months == {(True, True), (False, False)}
+
+
+LINES = "txn_id long, line_no int, store_id long, day date, article_id long, qty int, sales string, booked_at timestamp_ntz"
+
+
+def receipts_folder(spark, folder, sales: dict) -> str:
+    """A table folder with made-up receipt lines: for each day its list of sales texts."""
+    rows = [(10 * d.day + i, 1, 1, d, 1, 1, text, datetime.datetime(2021, 2, 1)) for d, texts in sales.items() for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, LINES).write.mode("overwrite").parquet(f"{folder}/receipt_lines.parquet")
+    return str(folder)
+
+
+def test_days_that_turn_all_good_or_all_bad(spark, tmp_path):
+    first, second, third = (datetime.date(2021, 1, d) for d in (1, 2, 3))
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
+
+    def run(sales, days=None):
+        clean = retail.receipt_lines_clean_job(spark, receipts_folder(spark, tables, sales), out, days)
+        bad = spark.read.parquet(f"{out}/quarantine/receipt_lines")
+        return sorted((r.day.day, r.amount) for r in clean.collect()), sorted((r.day.day, r.sales) for r in bad.collect())
+
+    assert run({first: ["1,00"], second: ["2,00"]}) == ([(1, 1.0), (2, 2.0)], [])
+    assert run({first: ["x"], second: ["9,00"]}, [first]) == ([(2, 2.0)], [(1, "x")])
+    assert run({first: ["x"], second: ["y"], third: ["3,00"]}, [second, third]) == ([(3, 3.0)], [(1, "x"), (2, "y")])
+    assert run({first: ["4,00"]}, [first]) == ([(1, 4.0), (3, 3.0)], [(2, "y")])
+    assert run({first: ["x"]}) == ([], [(1, "x")])
+
+
+def test_store_days_merge_in_any_split_and_once_each(spark, sf001, tmp_path):
+    days = spark.read.parquet(f"{sf001}/store_days.parquet")
+    parts = [days.where("store_id % 2 = 0 or sales > 5000"), days.where("not (store_id % 2 = 0 or sales > 5000)"), days.limit(0)]
+    for batch_id, part in [(1, parts[0]), (1, parts[0]), (2, parts[1]), (1, parts[0]), (3, parts[2]), (2, parts[1])]:
+        retail.merge_store_days(part, str(tmp_path / "days"), batch_id)
+    merged = retail.current_store_days(spark, str(tmp_path / "days")).select(*retail.STORE_DAY_COLUMNS, "versions")
+    assert_matches_sql(merged.select("store_id", "day", "sales", "customers", "open", "loaded_at", "versions"),
+                       retail_sql.STORE_DAYS_UPSERT_SQL, sf001)
+
+
+def test_signed_rank_by_hand(spark):
+    d = [-151, -142, -125, -90, -88, -68, -49, 76, 81, 162]
+    rows = [(1, float(x)) for x in d] + [(1, 0.0), (2, 0.0), (3, 1.0), (3, -1.0), (3, 2.0)]
+    got = {r.k: r for r in retail.signed_rank_tests(spark.createDataFrame(rows, "k int, d double"), "k").collect()}
+    assert (got[1].total, got[1].n, got[1].w, got[1].w_plus, got[1].w_minus) == (11, 10, 17, 17, 38)
+    assert got[1].z == pytest.approx(-1.070259, abs=1e-6) and got[1].p == pytest.approx(0.284503, abs=1e-5)
+    assert (got[2].total, got[2].n, got[2].w, got[2].z, got[2].p) == (1, 0, 0, None, None)
+    assert (got[3].w_plus, got[3].w_minus) == (4.5, 1.5) and got[3].z == pytest.approx(-1.5 / (3.5 - 6 / 48) ** .5)
+
+
+@pytest.mark.parametrize("table", ["sf001", "odd"])
+def test_weekday_intervals(spark, request, table):
+    folder = request.getfixturevalue(table)
+    values = duckdb_frame(f"""WITH {retail_sql.CLEAN_LINES_CTE} SELECT isodow(min(day)) - 1 AS weekday,
+        CAST(sum(CAST(amount AS DECIMAL(24,6))) AS DOUBLE) AS value FROM clean GROUP BY txn_id""", folder)
+    got = {r.weekday: r for r in retail.receipt_weekday_intervals(spark, folder).collect()}
+    assert set(got) == set(values.weekday)
+    for day, own in values.groupby("weekday").value:
+        assert got[day].receipts == len(own) and got[day]["mean"] == pytest.approx(own.mean())
+        if len(own) > 200:  # Student's t is close to 1.96 + 2.372 / df there
+            assert got[day].upper - got[day]["mean"] == pytest.approx(
+                (1.959964 + 2.372 / (len(own) - 1)) * own.std() / len(own) ** .5, rel=1e-4)
+
+
+def test_student_t_quantiles():
+    for df, expected in ((1, 12.7062), (2, 4.30265), (10, 2.22814), (100, 1.98397)):
+        assert t_ppf(0.975, df) == pytest.approx(expected, rel=1e-5) and t_ppf(0.025, df) == -t_ppf(0.975, df)
+
+
+def test_promo_tests_on_the_whole_table(spark, sf01):
+    rows = retail.store_promo_signed_rank(spark, sf01).collect()
+    assert rows and all(r.w_plus + r.w_minus == r.n * (r.n + 1) / 2 and r.w == min(r.w_plus, r.w_minus) <= r.stores ** 2 for r in rows)
