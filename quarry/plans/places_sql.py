@@ -39,3 +39,20 @@ pixels AS (
 )
 SELECT tile_lat, tile_lon, CAST(min(pixel) AS INTEGER) AS start, CAST(count(*) AS INTEGER) AS length
 FROM runs GROUP BY tile_lat, tile_lon, run"""
+
+
+CHECKIN_MASK_OVERLAP_SQL = f"""WITH {CLEAN_CTE},
+cells AS (
+  SELECT CAST(floor(latitude / 0.1) AS INTEGER) AS lat_cell, CAST(floor(longitude / 0.1) AS INTEGER) AS lon_cell,
+         count(*) FILTER (checked_at < TIMESTAMP '2022-06-01') > 15 AS a, count(*) FILTER (checked_at >= TIMESTAMP '2022-06-01') > 15 AS b
+  FROM clean WHERE checked_at IS NOT NULL GROUP BY 1, 2
+), tiles AS (
+  SELECT CAST(floor(lat_cell / 100) AS INTEGER) AS tile_lat, CAST(floor(lon_cell / 100) AS INTEGER) AS tile_lon,
+         count(*) FILTER (a) AS first_cells, count(*) FILTER (b) AS second_cells, count(*) FILTER (a AND b) AS shared_cells,
+         count(*) FILTER (a OR b) AS any_cells
+  FROM cells GROUP BY 1, 2
+)
+SELECT tile_lat, tile_lon, first_cells, second_cells, shared_cells,
+       CASE WHEN any_cells = 0 THEN 1.0 ELSE shared_cells / any_cells END AS iou,
+       CASE WHEN any_cells = 0 THEN 1.0 ELSE 2 * shared_cells / (first_cells + second_cells) END AS dice
+FROM tiles"""
