@@ -1,9 +1,9 @@
 """Store sales model: log-linear regression on store-day features, scored on the last six weeks.
 
 The model is a Spark ML pipeline (indexers, one-hot encoders, a vector
-assembler and a least-squares fit on ln(sales)); the fit is one pass of
-normal-equation sums over the training rows, so it scales with the
-executors and its state is the size of the feature vector.
+assembler and a least-squares fit on ln(sales)).  For some hundred stores the fit is one
+pass of normal-equation sums over the training rows; with more, whose sums
+would be too wide, it takes gradient steps, each as long as the feature vector.
 """
 
 from __future__ import annotations
@@ -54,7 +54,8 @@ def rmspe(df: DataFrame, actual: str, predicted: str) -> float:
 def store_sales_model_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Fits on all but the last 42 days and writes holdout predictions and an error report."""
     rows = model_rows(spark, tables_dir).cache()
-    last = rows.agg(F.max("day")).first()[0]
+    # The span ends with the last day delivered, also if no store was open on it.
+    last = read_table(spark, tables_dir, "store_days").agg(F.max("day")).first()[0]
     cut = F.date_sub(F.lit(last), HOLDOUT_DAYS - 1)
     train, holdout = rows.filter(F.col("day") < cut), rows.filter(F.col("day") >= cut)
     indexed = [f"_i_{c}" for c in CATEGORIES]
@@ -64,7 +65,7 @@ def store_sales_model_job(spark: SparkSession, tables_dir: str, out_dir: str) ->
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + NUMBERS, outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="_y", predictionCol="_pred", regParam=1e-4,
-                         elasticNetParam=0.0, solver="normal")])
+                         elasticNetParam=0.0, solver="auto")])
     model = pipeline.fit(train)
     scored = model.transform(holdout).select("store_id", "day", F.col("sales").alias("actual"),
                                              F.exp("_pred").alias("predicted"))
