@@ -381,20 +381,39 @@ def credit_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "column", "grp", "n", "nulls", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
+def pairwise_ranks(rows: DataFrame, values: str, width: int) -> DataFrame:
+    """``ranks`` of every distinct ``value`` at place ``col`` of the array ``values``.
+
+    Entry b is the average-tie rank among the rows that hold something at place
+    b as well.  One sorted pass per place serves all pairs it belongs to.
+    """
+    held = [f"n{b}" for b in range(width)]
+    counts = rows.select(F.posexplode(values).alias("col", "value"), values).filter(F.col("value").isNotNull()).groupBy(
+        "col", "value").agg(*[F.count(F.col(values)[b]).alias(n) for b, n in enumerate(held)])
+    return running_totals(counts, ["col"], "value", held).select(
+        "col", "value", F.array(*[F.col(f"{n}_below") + (F.col(n) + 1) / 2.0 for n in held]).alias("ranks"))
+
+
 def credit_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson and Spearman correlation of every column pair on pairwise-complete rows."""
     apps = applications(spark, tables_dir)
     cols = sorted(PROFILE_COLUMNS + ["target"])
     pairs = list(itertools.combinations(cols, 2))
-    long = apps.select(F.inline(F.array(*[
+    rows = apps.select(F.monotonically_increasing_id().alias("row"),
+                       F.array(*[F.col(c).cast("double") for c in cols]).alias("x"))
+    ranks = pairwise_ranks(rows, "x", len(cols))
+    single = rows.select("row", F.posexplode("x").alias("col", "value")).filter(F.col("value").isNotNull())
+    # Both sides grow with the table, so neither is sent whole to every machine.
+    ranked = single.join(ranks.hint("merge"), ["col", "value"]).groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("col", F.struct("value", "ranks")))).alias("at"))
+    index = {c: i for i, c in enumerate(cols)}
+    both = ranked.select(F.inline(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")) for a, b in pairs])))
-    long = long.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    rx = value_counts_with_rank(long, "x", ["col_a", "col_b"]).select("col_a", "col_b", "x", F.col("avg_rank").alias("rx"))
-    ry = value_counts_with_rank(long, "y", ["col_a", "col_b"]).select("col_a", "col_b", "y", F.col("avg_rank").alias("ry"))
-    ranked = long.join(rx, ["col_a", "col_b", "x"]).join(ry, ["col_a", "col_b", "y"])
+                 F.col("at")[index[a]]["value"].alias("x"), F.col("at")[index[b]]["value"].alias("y"),
+                 F.col("at")[index[a]]["ranks"][index[b]].alias("rx"), F.col("at")[index[b]]["ranks"][index[a]].alias("ry"))
+        for a, b in pairs]))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     ok = (F.count(F.lit(1)) >= 2) & (F.var_pop("x") > 0) & (F.var_pop("y") > 0)
-    stats = ranked.groupBy("col_a", "col_b").agg(
+    stats = both.groupBy("col_a", "col_b").agg(
         F.count(F.lit(1)).alias("n"), F.when(ok, F.corr("x", "y")).alias("pearson"),
         F.when(ok, F.corr("rx", "ry")).alias("spearman"))
     names = spark.createDataFrame(pairs, "col_a string, col_b string")

@@ -158,6 +158,21 @@ def test_permutation_p_close_to_numpy(spark, sf01):
     assert abs(got.p_value - hits / 20000) <= 0.02
 
 
+def test_correlations_match_pandas_and_join_ranks_by_shuffle(spark, sf01):
+    found = credit.credit_correlations(spark, sf01)
+    # Ranks have as many rows as there are distinct values, too many to send to every machine.
+    assert "SortMergeJoin" in found._jdf.queryExecution().sparkPlan().toString()
+    apps = pd.read_parquet(os.path.join(sf01, "applications.parquet")).astype(
+        {c: float for c in [*credit.PROFILE_COLUMNS, "target"]})
+    rows = found.collect()
+    assert len(rows) == 45
+    for r in rows:
+        both = apps[[r.col_a, r.col_b]].dropna()
+        assert r.n == len(both)
+        assert r.pearson == pytest.approx(both.corr().iloc[0, 1], abs=1e-9)
+        assert r.spearman == pytest.approx(both.rank().corr().iloc[0, 1], abs=1e-9)
+
+
 def test_ols_matches_numpy(spark, sf01):
     got = {r.term: r for r in credit.credit_ols_inference(spark, sf01).collect()}
     apps = pd.read_parquet(os.path.join(sf01, "applications.parquet")).dropna(
