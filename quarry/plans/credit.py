@@ -613,14 +613,41 @@ def credit_bootstrap_interval(spark: SparkSession, tables_dir: str, replicates:
     return bounds.select(F.lit(estimate).cast("double").alias("estimate"), "lower", "upper", "replicates")
 
 
-def credit_permutation_test(spark: SparkSession, tables_dir: str, permutations: int = 2000,
-                            seed: int = 11) -> DataFrame:
-    """Two-sided permutation p-value of the mean ext_score_2 gap, group sizes kept.
+RELABEL_BLOCK_ROWS, RELABEL_BLOCKS = 20_000, 512
+
 
-    Each relabelling orders the rows by a seeded hash and gives the first n1
-    to group 1; positions come from the bucketed prefix sums, so no task
-    sorts a whole replicate.
+def relabelled_sums(rows: DataFrame, key: str, value: str, n1: int, permutations: int, seed: int) -> DataFrame:
+    """``s1``: the sum of ``value`` over ``n1`` random rows, for each ``rep`` of the ``permutations``.
+
+    Rows are dealt into blocks by hash.  How many of the ``n1`` fall into each block
+    is drawn first (hypergeometric), then each block draws its own, so every choice
+    of ``n1`` rows is equally likely and the rows are shuffled once, not once per draw.
     """
+    blocks = max(1, min(RELABEL_BLOCKS, -(-rows.count() // RELABEL_BLOCK_ROWS)))
+    placed = rows.select(F.pmod(F.xxhash64(key, value, F.lit(seed)), F.lit(blocks)).alias("block"),
+                         F.col(key).alias("key"), F.col(value).cast("double").alias("x"))
+    sizes = dict(placed.groupBy("block").count().collect())
+    order = sorted(sizes)
+    drawn = np.random.default_rng(seed).multivariate_hypergeometric([sizes[b] for b in order], n1, size=permutations)
+    shares = dict(zip(order, drawn.T.astype(np.int64)))
+
+    def draw(block: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values(["key", "x"])["x"].to_numpy()
+        rng, total = np.random.default_rng([seed, block[0]]), x.sum()
+
+        def chosen(k: int) -> float:
+            if 2 * k <= len(x):
+                return x[rng.choice(len(x), k, replace=False, shuffle=False)].sum()
+            return total - x[rng.choice(len(x), len(x) - k, replace=False, shuffle=False)].sum()
+
+        return pd.DataFrame({"rep": np.arange(permutations), "s1": [chosen(int(k)) for k in shares[block[0]]]})
+
+    return placed.groupBy("block").applyInPandas(draw, "rep long, s1 double").groupBy("rep").agg(F.sum("s1").alias("s1"))
+
+
+def credit_permutation_test(spark: SparkSession, tables_dir: str, permutations: int = 2000,
+                            seed: int = 11) -> DataFrame:
+    """Two-sided permutation p-value of the mean ext_score_2 gap, group sizes kept."""
     rows = labelled(applications(spark, tables_dir)).filter(F.col("ext_score_2").isNotNull()).select(
         "app_id", "target", F.col("ext_score_2").alias("x"))
     s = rows.agg(F.sum(F.when(F.col("target") == 1, 1).otherwise(0)).alias("n1"), F.count(F.lit(1)).alias("n"),
@@ -630,12 +657,8 @@ def credit_permutation_test(spark: SparkSession, tables_dir: str, permutations:
     if n1 == 0 or n0 == 0:
         return spark.createDataFrame([(None, None, permutations)], "gap double, p_value double, permutations long")
     gap = s1 / n1 - (sx - s1) / n0
-    keyed = rows.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1)))).select(
-        "rep", "x", F.xxhash64("app_id", "rep", F.lit(seed)).alias("_h"))
-    per = keyed.groupBy("rep", "_h").agg(F.count(F.lit(1)).alias("_n"), F.sum("x").alias("_sx"))
-    run = running_totals(per, ["rep"], "_h", ["_n"], buckets_for(n))
-    group1 = run.filter(F.col("_n_below") < n1).groupBy("rep").agg(F.sum("_sx").alias("_s1"))
-    gaps = group1.select((F.col("_s1") / n1 - (F.lit(sx) - F.col("_s1")) / n0).alias("g"))
+    gaps = relabelled_sums(rows, "app_id", "x", n1, permutations, seed).select(
+        (F.col("s1") / n1 - (F.lit(sx) - F.col("s1")) / n0).alias("g"))
     out = gaps.agg(F.avg(F.when(F.abs("g") >= abs(gap) - 1e-12, 1.0).otherwise(0.0)).alias("p_value"))
     return out.select(F.lit(gap).alias("gap"), "p_value", F.lit(permutations).cast("long").alias("permutations"))
 

@@ -158,6 +158,17 @@ def test_permutation_p_close_to_numpy(spark, sf01):
     assert abs(got.p_value - hits / 20000) <= 0.02
 
 
+def test_relabelled_sums_shuffle_rows_once_and_keep_sizes(spark):
+    # Made-up values of one: every draw of 30 rows sums to 30, whichever rows it takes.
+    ones = spark.range(2000).select("id", F.lit(1.0).alias("x"))
+    got = credit.relabelled_sums(ones, "id", "x", 30, 50, 3).toPandas()
+    assert sorted(got.rep) == list(range(50)) and (got.s1 == 30).all()
+    numbers = spark.range(45_000).select("id", F.col("id").cast("double").alias("x"))
+    sums = credit.relabelled_sums(numbers, "id", "x", 40_000, 400, 3).toPandas().s1
+    sd = 45_000 * np.sqrt(40_000 * 5_000 / 45_000 / 12)
+    assert abs(sums.mean() - 40_000 * 22_499.5) < 4 * sd / 20 and 0.85 * sd < sums.std() < 1.15 * sd
+
+
 def test_correlations_match_pandas_and_join_ranks_by_shuffle(spark, sf01):
     found = credit.credit_correlations(spark, sf01)
     # Ranks have as many rows as there are distinct values, too many to send to every machine.
