@@ -12,6 +12,7 @@ import math
 import os
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -217,43 +218,70 @@ def checkin_cell_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 NEIGHBOURS = [(dl, dc) for dl in (-1, 0, 1) for dc in (-1, 0, 1) if (dl, dc) != (0, 0)]
 
 
+def _tile_parts(tile: pd.DataFrame) -> pd.DataFrame:
+    """Flood fill inside one tile: each cell with the smallest cell that it reaches there."""
+    todo, found = set(zip(tile["lat_cell"].tolist(), tile["lon_cell"].tolist())), []
+    for start in sorted(todo):
+        if start not in todo:
+            continue
+        todo.remove(start)
+        stack = [start]
+        while stack:
+            lat, lon = stack.pop()
+            found.append((lat, lon, *start))
+            near = [cell for a, b in NEIGHBOURS if (cell := (lat + a, lon + b)) in todo]
+            todo.difference_update(near)
+            stack += near
+    return pd.DataFrame(found, columns=["lat_cell", "lon_cell", "part_lat", "part_lon"])
+
+
+def _joined_parts(links: DataFrame) -> DataFrame:
+    """Smallest ``part`` that each part of ``links`` (``part``, ``other``, both ways) reaches, as ``label``.
+
+    Min-label propagation with pointer jumping (each part also takes its label's
+    label), repeated until no label changes; lineage is cut every round.
+    """
+    labels = cut_lineage(links.select("part", F.col("part").alias("label")).distinct())
+    while True:
+        best = links.join(labels.select(F.col("part").alias("other"), F.col("label").alias("_near")).hint("merge"), "other") \
+            .groupBy("part").agg(F.min("_near").alias("_near"))
+        step = labels.join(best.hint("merge"), "part").select("part", "label", F.least("label", "_near").alias("_new"))
+        hops = labels.select(F.col("part").alias("_new"), F.col("label").alias("_hop")).hint("merge")
+        moved = cut_lineage(step.join(hops, "_new").select("part", "label", F.least("_new", "_hop").alias("_next")))
+        labels = moved.select("part", F.col("_next").alias("label"))
+        if moved.filter("_next <> label").isEmpty():
+            return labels
+
+
 def cell_regions(cells: DataFrame) -> DataFrame:
     """Region label (smallest member cell) of every dense cell under 8-connectivity.
 
-    Min-label propagation over the neighbour edges with pointer jumping
-    (each cell also takes its label's label), repeated until no label
-    changes; lineage is cut every round.
+    Each tile is filled in one task.  Only the parts that touch across a tile
+    border are then joined by Spark, so the number of rounds depends on the tiles
+    that a region crosses, not on its cells.  Joins are by shuffle: sizes guessed
+    before a run would send the cells to every machine.
     """
-    nodes = cells.select("lat_cell", "lon_cell")
+    tile = [F.floor(F.col(c) / TILE_CELLS).cast("int") for c in ("lat_cell", "lon_cell")]
+    parts = cut_lineage(cells.select("lat_cell", "lon_cell").groupBy(*[t.alias(n) for t, n in zip(tile, ("_r", "_c"))])
+                        .applyInPandas(_tile_parts, "lat_cell int, lon_cell int, part_lat int, part_lon int")
+                        .select("lat_cell", "lon_cell", F.struct(F.col("part_lat").alias("lat_cell"),
+                                                                 F.col("part_lon").alias("lon_cell")).alias("part")))
     offsets = F.array(*[F.struct(F.lit(a).alias("dl"), F.lit(b).alias("dc")) for a, b in NEIGHBOURS])
-    edges = (nodes.select("lat_cell", "lon_cell", F.explode(offsets).alias("o"))
-             .select("lat_cell", "lon_cell", (F.col("lat_cell") + F.col("o.dl")).alias("n_lat"),
-                     (F.col("lon_cell") + F.col("o.dc")).alias("n_lon"))
-             .join(nodes.select(F.col("lat_cell").alias("n_lat"), F.col("lon_cell").alias("n_lon")),
-                   ["n_lat", "n_lon"]))
-    edges = cut_lineage(edges)
-    labels = cut_lineage(nodes.select("lat_cell", "lon_cell", F.struct("lat_cell", "lon_cell").alias("label")))
-    while True:
-        pulled = edges.join(labels.select(F.col("lat_cell").alias("n_lat"), F.col("lon_cell").alias("n_lon"),
-                                          F.col("label").alias("n_label")), ["n_lat", "n_lon"])
-        best = pulled.groupBy("lat_cell", "lon_cell").agg(F.min("n_label").alias("n_label"))
-        step = labels.join(best, ["lat_cell", "lon_cell"], "left").select(
-            "lat_cell", "lon_cell", "label", F.least("label", F.coalesce("n_label", "label")).alias("_new"))
-        jump = step.join(labels.select(F.struct("lat_cell", "lon_cell").alias("_new"), F.col("label").alias("_hop")),
-                         "_new", "left")
-        nxt = cut_lineage(jump.select("lat_cell", "lon_cell", "label",
-                                      F.least("_new", F.coalesce("_hop", "_new")).alias("_next")))
-        changed = nxt.filter(F.col("_next") != F.col("label")).limit(1).count()
-        labels = cut_lineage(nxt.select("lat_cell", "lon_cell", F.col("_next").alias("label")))
-        if changed == 0:
-            return labels
+    across = parts.select("part", *[t.alias(n) for t, n in zip(tile, ("_r", "_c"))], "lat_cell", "lon_cell",
+                          F.explode(offsets).alias("o")).select(
+        "part", "_r", "_c", (F.col("lat_cell") + F.col("o.dl")).alias("lat_cell"),
+        (F.col("lon_cell") + F.col("o.dc")).alias("lon_cell")).filter((tile[0] != F.col("_r")) | (tile[1] != F.col("_c")))
+    others = parts.select("lat_cell", "lon_cell", F.col("part").alias("other")).hint("merge")
+    links = cut_lineage(across.join(others, ["lat_cell", "lon_cell"]).select("part", "other").distinct())
+    return parts.join(_joined_parts(links).hint("merge"), "part", "left").select(
+        "lat_cell", "lon_cell", F.coalesce("label", "part").alias("label"))
 
 
 def checkin_cell_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected regions (8-connectivity) of at least two dense cells with size and bounding box."""
     cells = cut_lineage(dense_cells(clean_checkins(spark, tables_dir)))
     labels = cell_regions(cells)
-    joined = labels.join(cells, ["lat_cell", "lon_cell"])
+    joined = labels.join(cells.hint("merge"), ["lat_cell", "lon_cell"])
     regions = joined.groupBy("label").agg(
         F.count(F.lit(1)).alias("cells"), F.sum("checkins").alias("checkins"),
         F.min("lat_cell").alias("min_lat_cell"), F.max("lat_cell").alias("max_lat_cell"),

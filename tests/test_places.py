@@ -55,6 +55,22 @@ def test_components_match_flood_fill(spark, folder):
     assert got == _regions_brute_force(cells)
 
 
+def test_regions_reach_across_many_tiles(spark, monkeypatch):
+    # A winding way over dozens of tiles of four cells, and a second region that starts at a smaller cell.
+    monkeypatch.setattr(places, "TILE_CELLS", 4)
+    winding = [(r, c) for r in range(0, 24, 3) for c in range(-20, 20)]
+    winding += [(r + d, 19 if r % 6 == 0 else -20) for r in range(0, 21, 3) for d in (1, 2)]
+    cells = spark.createDataFrame([*winding, (-9, 3), (-8, 4), (-7, 4)], "lat_cell int, lon_cell int")
+    labels = {(r.lat_cell, r.lon_cell): tuple(r.label) for r in places.cell_regions(cells).collect()}
+    assert labels == {c: (0, -20) for c in winding} | {c: (-9, 3) for c in [(-9, 3), (-8, 4), (-7, 4)]}
+    # Inside one tile the length of a region costs no further rounds.
+    monkeypatch.undo()
+    rounds, cut = [], places.cut_lineage
+    monkeypatch.setattr(places, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    one_tile = spark.createDataFrame([(r, c + 20) for r, c in winding], "lat_cell int, lon_cell int")
+    assert {tuple(r.label) for r in places.cell_regions(one_tile).collect()} == {(0, 0)} and len(rounds) <= 4
+
+
 def test_group_folds_laws(spark, sf01):
     folds = places.checkin_group_folds(spark, sf01).toPandas()
     raw = duckdb_frame("SELECT count(*) AS n FROM checkins", sf01)
