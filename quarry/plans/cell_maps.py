@@ -89,8 +89,8 @@ def neighbour_steps(cells: DataFrame) -> DataFrame:
         F.struct(*CELL).alias("cell"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
         (F.col("lat_cell") + F.col("by.lat")).alias("lat_cell"), (F.col("lon_cell") + F.col("by.lon")).alias("lon_cell"))
     km = haversine_km(F.col("_lat"), F.col("_lon"), F.col("lat"), F.col("lon"))
-    found = near.join(cells, CELL).groupBy("cell").agg(F.collect_list(F.struct(*CELL, km.alias("km"))).alias("steps"))
-    return cells.join(found.select("cell.*", "steps"), CELL, "left").select(
+    found = near.join(cells.hint("merge"), CELL).groupBy("cell").agg(F.collect_list(F.struct(*CELL, km.alias("km"))).alias("steps"))
+    return cells.join(found.select("cell.*", "steps").hint("merge"), CELL, "left").select(
         *CELL, F.coalesce("steps", F.array().cast("array<struct<lat_cell:int,lon_cell:int,km:double>>")).alias("steps"))
 
 
@@ -98,7 +98,8 @@ def shortest_ways(cells: DataFrame, sources: DataFrame) -> DataFrame:
     """``km`` from the nearest of ``sources`` to every dense cell, over neighbouring dense cells.
 
     ``cells`` has cell numbers and centres (``lat``, ``lon``), ``sources`` cell
-    numbers.  A cell that no source reaches has an infinite distance.  The number of rounds
+    numbers.  Joins are by shuffle, since sizes guessed before a run would send the
+    cells to every machine.  A cell that no source reaches has an infinite distance.  The number of rounds
     grows with the tiles on a way, not with its cells.
     """
     tile = [_tile(F.col("lat_cell")).alias("tile_lat"), _tile(F.col("lon_cell")).alias("tile_lon")]
@@ -111,7 +112,7 @@ def shortest_ways(cells: DataFrame, sources: DataFrame) -> DataFrame:
         across = state.where("moved").select("tile_lat", "tile_lon", F.col("km").alias("so_far"), F.explode("steps").alias("to")) \
             .where((_tile(F.col("to.lat_cell")) != F.col("tile_lat")) | (_tile(F.col("to.lon_cell")) != F.col("tile_lon"))) \
             .groupBy("to.lat_cell", "to.lon_cell").agg(F.min(F.col("so_far") + F.col("to.km")).alias("offer"))
-        offers = cut_lineage(across.join(state.select(*CELL, "km"), CELL).where("offer < km")
+        offers = cut_lineage(across.join(state.select(*CELL, "km").hint("merge"), CELL).where("offer < km")
                              .select(*CELL, *tile, F.col("offer").alias("km")))
         if offers.isEmpty():
             return state.select(*CELL, "km")
@@ -119,13 +120,13 @@ def shortest_ways(cells: DataFrame, sources: DataFrame) -> DataFrame:
 
 def region_routes(cells: DataFrame) -> DataFrame:
     """Each dense cell with the busiest cell of its region, its hub, and the shortest way from there."""
-    regions = cell_regions(cells).join(cells, CELL)
+    regions = cell_regions(cells).join(cells.hint("merge"), CELL)
     hubs = regions.groupBy("label").agg(F.min(F.struct(
         (-F.col("checkins")).alias("order"), *CELL)).alias("hub")).select("label", "hub.lat_cell", "hub.lon_cell")
     hubs = cut_lineage(hubs)
     named = regions.select(*CELL, "label").join(hubs.select(
-        "label", F.col("lat_cell").alias("hub_lat_cell"), F.col("lon_cell").alias("hub_lon_cell")), "label")
-    return named.join(shortest_ways(cells, hubs), CELL).select(*CELL, "hub_lat_cell", "hub_lon_cell", "km")
+        "label", F.col("lat_cell").alias("hub_lat_cell"), F.col("lon_cell").alias("hub_lon_cell")).hint("merge"), "label")
+    return named.join(shortest_ways(cells, hubs).hint("merge"), CELL).select(*CELL, "hub_lat_cell", "hub_lon_cell", "km")
 
 
 def checkin_cell_routes(spark: SparkSession, tables_dir: str) -> DataFrame:

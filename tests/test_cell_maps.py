@@ -62,6 +62,13 @@ def test_routes_across_tiles(spark):
             assert got[cell][0] == hub and got[cell][1] == pytest.approx(km, abs=1e-9)
 
 
+def test_cells_are_joined_by_shuffle(spark):
+    # The map can hold millions of cells: none of its joins may send it whole to every machine.
+    cells = spark.createDataFrame([(0, 0, 0.05, 0.05), (0, 1, 0.05, 0.15)], "lat_cell int, lon_cell int, lat double, lon double")
+    plan = cell_maps.neighbour_steps(cells)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_routes_of_the_table(spark, sf01):
     rows = cell_maps.checkin_cell_routes(spark, sf01).collect()
     assert rows and all(math.isfinite(r.km) for r in rows)
