@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,27 +38,32 @@ def metric_points_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_filled(current: DataFrame) -> DataFrame:
-    """Complete hourly grid per series; gaps filled linearly in time between known values."""
-    known = current.select("series_id", "ts", "value", "metric")
-    spine = known.groupBy("series_id").agg(F.min("ts").alias("a"), F.max("ts").alias("b"),
-                                           F.first("metric").alias("metric")).select(
-        "series_id", "metric", F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR"))).alias("ts"))
-    grid = spine.join(known.drop("metric"), ["series_id", "ts"], "left").withColumn("pos", F.expr(HOUR_POS))
-    w = Window.partitionBy("series_id").orderBy("pos")
+    """Complete hourly grid per series; gaps filled linearly in time between known values.
+
+    ``nth`` is an hour's place in its series, from 0, and ``hours`` the number of them.  Each
+    point makes the hours up to the next one, so a series is moved and sorted once.
+    """
+    in_order = "OVER (PARTITION BY series_id ORDER BY ts)"
+    w = Window.partitionBy("series_id").orderBy("ts")
     back = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The next known value is the last one seen when reading backwards: a running frame, not one per row.
-    ahead = Window.partitionBy("series_id").orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kpos = F.when(F.col("value").isNotNull(), F.col("pos"))
-    g = grid.select("series_id", "metric", "ts", "pos", "value",
-                    F.last("value", ignorenulls=True).over(back).alias("_pv"),
-                    F.last(kpos, ignorenulls=True).over(back).alias("_pp"),
-                    F.last("value", ignorenulls=True).over(ahead).alias("_nv"),
-                    F.last(kpos, ignorenulls=True).over(ahead).alias("_np"))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    points = current.select("series_id", "ts", "value", F.first("metric").over(back).alias("metric"),
+                            F.first("ts").over(back).alias("_a"), F.last("ts").over(whole).alias("_b"))
+    # The grid starts at the first point; points between its hours are not on it.
+    points = points.filter("timestampdiff(MICROSECOND, _a, ts) % 3600000000 = 0").withColumn("pos", F.expr(HOUR_POS)) \
+        .withColumn("_kpos", F.when(F.col("value").isNotNull(), F.col("pos")))
+    spans = points.select(
+        "series_id", "metric", "_a", "_b", "value", F.col("pos").alias("_pos"),
+        F.sequence("ts", F.coalesce(F.lead("ts").over(w) - F.expr("INTERVAL 1 HOUR"), "_b"), F.expr("INTERVAL 1 HOUR")).alias("_ts"),
+        F.last("value", ignorenulls=True).over(back).alias("_pv"), F.last("_kpos", ignorenulls=True).over(back).alias("_pp"),
+        F.expr(f"lead(value) IGNORE NULLS {in_order}").alias("_nv"), F.expr(f"lead(_kpos) IGNORE NULLS {in_order}").alias("_np"))
+    g = spans.select("*", F.posexplode("_ts").alias("_k", "ts")).withColumn("pos", F.col("_pos") + F.col("_k"))
+    known = (F.col("_k") == 0) & F.col("value").isNotNull()
     interp = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (F.col("pos") - F.col("_pp")) / (F.col("_np") - F.col("_pp"))
-    can = F.col("value").isNull() & F.col("_pp").isNotNull() & F.col("_np").isNotNull()
-    return g.select("series_id", "metric", "ts", "pos",
-                    F.when(F.col("value").isNotNull(), F.col("value")).when(can, interp).alias("value"),
-                    can.alias("filled"))
+    can = ~known & F.col("_pp").isNotNull() & F.col("_np").isNotNull()
+    return g.select("series_id", "metric", "ts", "pos", F.when(known, F.col("value")).when(can, interp).alias("value"),
+                    can.alias("filled"), F.expr("timestampdiff(HOUR, _a, ts)").alias("nth"),
+                    F.expr("timestampdiff(HOUR, _a, _b) + 1").alias("hours"))
 
 
 def filled_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,17 +206,18 @@ def metric_lag_features(spark: SparkSession, tables_dir: str, first_lag: int = 2
     """Lags 24..48 per point with hour-of-day and weekday means from the first 70% of each series."""
     s = filled_series(spark, tables_dir)
     w = Window.partitionBy("series_id").orderBy("pos")
-    base = s.select("series_id", "ts", "value", (F.row_number().over(w) - 1).alias("i"),
-                    F.count(F.lit(1)).over(Window.partitionBy("series_id")).alias("n"),
-                    F.array(*[F.lag("value", k).over(w) for k in range(first_lag, last_lag + 1)]).alias("lags"))
-    base = base.withColumn("is_train", F.col("i") < F.col("n") * train_share)
-    prefix = base.filter("is_train")
-    hour_mean = prefix.groupBy("series_id", F.hour("ts").alias("_h")).agg(F.avg("value").alias("hour_mean"))
-    wd_mean = prefix.groupBy("series_id", F.weekday("ts").alias("_wd")).agg(F.avg("value").alias("weekday_mean"))
-    out = (base.filter(F.col("i") >= last_lag)
-           .withColumn("_h", F.hour("ts")).withColumn("_wd", F.weekday("ts"))
-           .join(hour_mean, ["series_id", "_h"], "left").join(wd_mean, ["series_id", "_wd"], "left"))
-    return out.select("series_id", "ts", "value", "lags", "hour_mean", "weekday_mean", "is_train")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_train = F.col("nth") < F.col("hours") * train_share
+
+    def means(part: Column, parts: int) -> Column:
+        """The prefix's mean value by ``part``, a number below ``parts``; taken on the way, so that no row moves again."""
+        return F.array(*[F.avg(F.when(is_train & (part == k), F.col("value"))).over(whole) for k in range(parts)])[part]
+
+    base = s.select("series_id", "ts", "value", "nth",
+                    F.array(*[F.lag("value", k).over(w) for k in range(first_lag, last_lag + 1)]).alias("lags"),
+                    means(F.hour("ts"), 24).alias("hour_mean"), means(F.weekday("ts"), 7).alias("weekday_mean"),
+                    is_train.alias("is_train"))
+    return base.filter(F.col("nth") >= last_lag).drop("nth")
 
 
 def metric_normal_qq(spark: SparkSession, tables_dir: str, points: int = 100) -> DataFrame:

@@ -171,3 +171,7 @@ def test_no_series_is_lost():
     spiked = _season(500)
     spiked[300] += 40
     assert series._holt_winters_group(_frame(spiked))["anomaly"].iloc[300] == 1
+
+
+def test_lag_features_join_nothing(spark, sf001):
+    assert "Join" not in series.metric_lag_features(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
