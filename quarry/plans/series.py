@@ -189,12 +189,9 @@ def metric_band_anomalies(spark: SparkSession, tables_dir: str, days: int = 7, z
 def metric_expanding_splits(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
     """Expanding-window folds: train on positions < f*b, test on [f*b, (f+1)*b), b = n // 4."""
     s = filled_series(spark, tables_dir)
-    w = Window.partitionBy("series_id").orderBy("pos")
-    ranked = s.select("series_id", "ts", (F.row_number().over(w) - 1).alias("i"),
-                      F.count(F.lit(1)).over(Window.partitionBy("series_id")).alias("n"))
-    b = F.floor(F.col("n") / (folds + 1))
-    out = ranked.select("series_id", "ts", "i", b.alias("b"),
-                        F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold"))
+    b = F.floor(F.col("hours") / (folds + 1))
+    out = s.select("series_id", "ts", F.col("nth").alias("i"), b.alias("b"),
+                   F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold"))
     role = (F.when(F.col("i") < F.col("fold") * F.col("b"), "train")
             .when(F.col("i") < (F.col("fold") + 1) * F.col("b"), "test"))
     return out.select("series_id", F.col("fold").cast("int").alias("fold"), "ts", role.alias("role")).filter(

@@ -173,5 +173,10 @@ def test_no_series_is_lost():
     assert series._holt_winters_group(_frame(spiked))["anomaly"].iloc[300] == 1
 
 
+def test_hours_are_laid_out_after_all_windows(spark, sf001):
+    plan = series.metric_expanding_splits(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan[:plan.rindex("Generate")]
+
+
 def test_lag_features_join_nothing(spark, sf001):
     assert "Join" not in series.metric_lag_features(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
