@@ -315,6 +315,8 @@ def mean_shift_modes(points: DataFrame, bandwidth: float = BANDWIDTH) -> DataFra
     bandwidth, found through the 3 x 3 bandwidth cells around it, until no
     seed moves more than the tolerance.  A mode is dropped if a stronger mode
     (more check-ins in its window) that stays lies within a bandwidth of it.
+    Joins are by shuffle, since a broadcast would pass the cells through the
+    driver at every iteration.
     """
     fine = bandwidth / FINE_STEPS
     cells = points.groupBy(F.floor(F.col("latitude") / fine).alias("_fr"), F.floor(F.col("longitude") / fine).alias("_fc")).agg(
@@ -328,12 +330,12 @@ def mean_shift_modes(points: DataFrame, bandwidth: float = BANDWIDTH) -> DataFra
 
     def step(current: DataFrame) -> DataFrame:
         near = current.select("seed", "lat", "lon", F.inline(_neighbour_cells("lat", "lon", bandwidth)))
-        joined = near.join(cells, ["r", "c"]).filter(
+        joined = near.join(cells.hint("merge"), ["r", "c"]).filter(
             F.pow(F.col("plat") - F.col("lat"), 2) + F.pow(F.col("plon") - F.col("lon"), 2) <= bandwidth ** 2)
         moved = joined.groupBy("seed").agg(
             (F.sum(F.col("w") * F.col("plat")) / F.sum("w")).alias("nlat"),
             (F.sum(F.col("w") * F.col("plon")) / F.sum("w")).alias("nlon"), F.sum("w").alias("checkins"))
-        return current.join(moved, "seed", "left").select(
+        return current.join(moved.hint("merge"), "seed", "left").select(
             "seed", F.coalesce("nlat", "lat").alias("lat"), F.coalesce("nlon", "lon").alias("lon"),
             F.coalesce("checkins", F.lit(0)).alias("checkins"),
             F.greatest(F.abs(F.coalesce("nlat", "lat") - F.col("lat")),
@@ -362,14 +364,14 @@ def strongest_apart(modes: DataFrame, bandwidth: float) -> DataFrame:
         others = right.select(F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"), F.col("_s").alias("o_s"),
                               F.floor(F.col("lat") / bandwidth).alias("r"), F.floor(F.col("lon") / bandwidth).alias("c"))
         blocks = left.select("seed", "lat", "lon", "_s", F.inline(_neighbour_cells("lat", "lon", bandwidth)))
-        return blocks.join(others, ["r", "c"]).filter(
+        return blocks.join(others.hint("merge"), ["r", "c"]).filter(
             (F.pow(F.col("o_lat") - F.col("lat"), 2) + F.pow(F.col("o_lon") - F.col("lon"), 2) <= bandwidth ** 2)
-            & (F.col("o_s") > F.col("_s"))).select("seed").distinct()
+            & (F.col("o_s") > F.col("_s"))).select("seed").distinct().hint("merge")
 
     while not kept or not open_modes.isEmpty():
         stays = cut_lineage(open_modes.join(near(open_modes, open_modes), "seed", "left_anti"))
         kept.append(stays)
-        rest = open_modes.join(stays, "seed", "left_anti")
+        rest = open_modes.join(stays.hint("merge"), "seed", "left_anti")
         open_modes = cut_lineage(rest.join(near(rest, stays), "seed", "left_anti"))
     return reduce(DataFrame.unionByName, kept).drop("_s")
 

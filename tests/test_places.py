@@ -110,3 +110,12 @@ def test_dropped_modes_lie_near_a_kept_one(spark):
     chain = [(f"s{i}", 10.0 + 0.15 * i, 20.0, 100 + i) for i in range(7)] + [("far", -40.0, 3.0, 1)]
     kept = places.strongest_apart(spark.createDataFrame(chain, "seed string, lat double, lon double, checkins long"), 0.2)
     assert {r.seed for r in kept.collect()} == {"s6", "s4", "s2", "s0", "far"}
+
+
+def test_mean_shift_sends_no_table_through_the_driver(spark, monkeypatch):
+    plans, cut = [], places.cut_lineage
+    monkeypatch.setattr(places, "cut_lineage", lambda df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    points = [(i, 10.0 + i % 7 * 0.05, 20.0 + i % 5 * 0.05) for i in range(60)]
+    places.mean_shift_modes(spark.createDataFrame(points, "id long, latitude double, longitude double"), 0.2)
+    assert plans and not any("Broadcast" in plan for plan in plans)
