@@ -40,7 +40,7 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int
     run = running_totals(counted, [label], "_h", ["_n"])
     dealt = run.select(label, F.posexplode(F.array_sort("_ids")).alias("_i", key), "_n_below")
     folds = dealt.select(key, ((F.col("_n_below") + F.col("_i")) % k).cast("int").alias("fold"))
-    return df.join(folds, key, "left")
+    return df.join(folds.hint("merge"), key, "left")
 
 
 def auc(scored: DataFrame, score: str, label: str) -> float:

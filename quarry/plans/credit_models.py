@@ -151,7 +151,7 @@ def credit_adversarial_validation(spark: SparkSession, tables_dir: str) -> DataF
         return RandomForestClassifier(featuresCol="_features", labelCol="_y", numTrees=60, maxDepth=6, seed=3)
 
     scores, _, _ = cross_validate(data, "app_id", "_y", forest, FOLDS)
-    return scores.join(flagged.select("app_id", "_y"), "app_id").select(
+    return scores.join(flagged.select("app_id", "_y").hint("merge"), "app_id").select(
         "app_id", (F.col("_y") == 1).alias("is_test"), F.col("oof").alias("p_test"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from quarry.operators.modeling import assemble, cross_validate
+from quarry.operators.modeling import assemble, cross_validate, stratified_folds
 
 
 def test_cross_validate_scores_every_row(spark):
@@ -21,3 +21,9 @@ def test_cross_validate_scores_every_row(spark):
     assert out.loc[60:, "test"].between(0, 1).all() and out.loc[60:, "oof"].isna().all()
     odd, even = out.loc[60:][out.loc[60:].index % 2 == 1], out.loc[60:][out.loc[60:].index % 2 == 0]
     assert odd.test.min() > even.test.max()
+
+
+def test_folds_are_joined_by_shuffle(spark):
+    rows = spark.range(40).select("id", (F.col("id") % 2).alias("y"))
+    plan = stratified_folds(rows, "id", "y")._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=merge)" in plan
