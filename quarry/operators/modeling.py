@@ -20,6 +20,16 @@ from quarry.operators.ranking import average_rank, running_totals
 
 MISSING = -999.0
 FOLD_THREADS = 5
+ROWS_PER_PARTITION = 50_000
+
+
+def in_even_parts(df: DataFrame, rows: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` in partitions of about ``rows`` rows.
+
+    An iterative fit starts one task per partition in each of its many steps and
+    each task reports to the driver, so partitions should follow from the rows.
+    """
+    return df.repartition(max(1, -(-df.count() // rows)))
 
 
 def assemble(df: DataFrame, columns: Sequence[str], out: str = "_features") -> DataFrame:

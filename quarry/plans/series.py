@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from quarry.functions import recurrences as rec
 from quarry.functions.distributions import normal_ppf
 from quarry.operators.dedupe import latest_per_key
+from quarry.operators.modeling import in_even_parts
 from quarry.operators.ranking import exact_quantiles
 from quarry.sources.tables import read_table
 
@@ -283,7 +284,7 @@ def metric_profile_clusters(spark: SparkSession, tables_dir: str, ks: tuple[int,
     from pyspark.ml.functions import array_to_vector
 
     prof = hour_profiles(spark, tables_dir).select("series_id", array_to_vector("profile").alias("features"))
-    prof = prof.cache()
+    prof = in_even_parts(prof.cache()).cache()
     outputs = []
     for k in ks:
         best = None

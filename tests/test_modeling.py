@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from quarry.operators.modeling import assemble, cross_validate, stratified_folds
+from quarry.operators.modeling import assemble, cross_validate, in_even_parts, stratified_folds
 
 
 def test_cross_validate_scores_every_row(spark):
@@ -27,3 +27,9 @@ def test_folds_are_joined_by_shuffle(spark):
     rows = spark.range(40).select("id", (F.col("id") % 2).alias("y"))
     plan = stratified_folds(rows, "id", "y")._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=merge)" in plan
+
+
+def test_partitions_follow_from_the_rows(spark):
+    rows = in_even_parts(spark.range(100).repartition(30), 50)
+    assert rows.rdd.getNumPartitions() == 2 and rows.count() == 100
+    assert in_even_parts(spark.range(0)).rdd.getNumPartitions() == 1

@@ -7,6 +7,7 @@ import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.functions import recurrences as rec
 from quarry.plans import series, series_sql
@@ -135,6 +136,18 @@ def test_profile_clusters_laws(spark, sf01):
             assert dist[c] <= min(dist.values()) + 1e-9
 
 
+def test_profiles_are_clustered_in_few_partitions(spark, monkeypatch):
+    profiles = spark.range(200).repartition(20).select(F.col("id").alias("series_id"), F.array(F.col("id") * 1.0).alias("profile"))
+    monkeypatch.setattr(series, "hour_profiles", lambda *_: profiles)
+
+    def fit(self, rows):
+        raise InterruptedError(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr("pyspark.ml.clustering.KMeans.fit", fit)
+    with pytest.raises(InterruptedError, match="^1$"):
+        series.metric_profile_clusters(spark, "")
+
+
 def _season(n):
     t = np.arange(n)
     return 50 + 0.02 * t + 8 * np.sin(2 * np.pi * t / 24) + np.random.default_rng(3).normal(0, 0.5, n)
