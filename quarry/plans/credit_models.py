@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import encoders
-from quarry.operators.modeling import assemble, auc, cross_validate, stratified_folds
+from quarry.operators.modeling import assemble, auc, cross_validate, in_even_parts, stratified_folds
 from quarry.plans.credit import CATEGORICAL_COLUMNS, FEATURE_COLUMNS, applications, credit_features
 from quarry.session import cut_lineage, output_dir
 from quarry.sources.sinks import append_log_line, write_parquet
@@ -109,10 +109,9 @@ def with_shadows(df: DataFrame, key: str, columns: list[str], seed: int = 17) ->
         return F.transform(F.array_sort(keyed), lambda s: s["v"]).alias(f"_s_{col}")
 
     shuffled = [permuted(c, seed + 2 + i) for i, c in enumerate(columns)]
-    arrays = grouped.select("_rows", *shuffled)
-    zipped = arrays.select(F.posexplode("_rows").alias("_pos", "_r"), *[f"_s_{c}" for c in columns])
-    shadows = zipped.select(F.col(f"_r.{key}").alias(key),
-                            *[F.element_at(f"_s_{c}", F.col("_pos") + 1).alias(f"shadow_{c}") for c in columns])
+    # Zipped first: rows taken out of one array beside the others would each carry a copy of the others.
+    zipped = grouped.select("_rows", *shuffled).select(F.explode(F.arrays_zip("_rows", *[f"_s_{c}" for c in columns])).alias("_z"))
+    shadows = zipped.select(F.col(f"_z._rows.{key}").alias(key), *[F.col(f"_z._s_{c}").alias(f"shadow_{c}") for c in columns])
     return df.join(shadows, key)
 
 
@@ -122,7 +121,7 @@ def credit_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
     train = table.filter(F.col("fold").isNotNull())
     shadowed = with_shadows(train, "app_id", columns)
     shadow_cols = [f"shadow_{c}" for c in columns]
-    data = assemble(shadowed, columns + shadow_cols).select("app_id", "_y", "fold", "_features").cache()
+    data = in_even_parts(cut_lineage(assemble(shadowed, columns + shadow_cols).select("app_id", "_y", "fold", "_features"))).cache()
 
     def fold_importance(f: int) -> np.ndarray:
         return gbt().fit(data.filter(F.col("fold") != f)).featureImportances.toArray()
@@ -183,7 +182,7 @@ def credit_parameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def credit_stacked_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression over out-of-fold scores of boosted trees and a random forest."""
     table, columns = model_table(spark, tables_dir)
-    data = assemble(table, columns).select("app_id", "_y", "fold", "_features").cache()
+    data = in_even_parts(assemble(table, columns).select("app_id", "_y", "fold", "_features")).cache()
 
     def forest():
         return RandomForestClassifier(featuresCol="_features", labelCol="_y", numTrees=80, maxDepth=7, seed=9)
