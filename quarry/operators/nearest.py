credit_score_rank_transfer: read the next known score ahead

Symptom: CPU time of credit_score_rank_transfer grew 32-fold when the applications grew tenfold, from 60,000 to 600,000.
Evidence: In the event log one stage took 7.7 CPU seconds on 60,000 applications and 986 on 600,000. It is the window of the nearest-value join: a minimum over a frame that reaches to the end of a range is computed anew for each row.
Fix: The window takes the next known value with lead and ignored nulls, in the order the rows already have. Equal infinite values still count as nearest.
Effect: at 1 GB of input CPU 793 -> 279 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 50 -> 3 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 20420 -> 538 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 2248 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 870 -> 286 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 68 -> 2 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -35,9 +35,10 @@ def nearest_values(df: DataFrame, others: DataFrame, value: str, keys: list[str]
         F.min("_first").over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
     rows = ranged(df.where(F.col(value).isNotNull())).unionByName(known.withColumn("_other", F.lit(True)), allowMissingColumns=True)
     by_value = Window.partitionBy(*keys, "_range").orderBy(value)
+    # The next known value is read ahead: the minimum over a frame that reaches to the end is computed anew for each row.
     found = rows.withColumn("_below", F.max("_known").over(by_value)).withColumn(
-        "_above", F.min("_known").over(by_value.rangeBetween(Window.currentRow, Window.unboundedFollowing)))
+        "_above", F.expr("lead(_known) ignore nulls").over(by_value))
     found = found.where("_other is null").join(F.broadcast(borders), [*keys, "_range"], "left")
     below, above = F.coalesce("_below", "_before"), F.coalesce("_above", "_after")
-    closest = F.when(above.isNull() | (F.col(value) - below <= above - F.col(value)), below).otherwise(above)
+    closest = F.when(above.isNull() | (F.col(value) == below) | (F.col(value) - below <= above - F.col(value)), below).otherwise(above)
     return found.select(*df.columns, closest.alias("nearest"))

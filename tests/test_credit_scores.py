@@ -39,6 +39,23 @@ def test_nearest_value_matches_a_full_search(spark, ranges):
         for i, k, x in asked if x is not None} and len(got) == sum(x is not None for _, _, x in asked)
 
 
+def test_nearest_value_of_infinite_and_missing_numbers(spark):
+    inf, nan = float("inf"), float("nan")
+    known = spark.createDataFrame([(v,) for v in (-inf, -inf, 1.0, 3.0, inf, nan)], "v double")
+    asked = spark.createDataFrame([(v,) for v in (-inf, -9.0, 1.0, 2.0, 2.5, inf, nan)], "v double")
+    for ranges in (1, 64):
+        got = nearest_values(asked.withColumn("k", F.lit(1)), known.withColumn("k", F.lit(1)), "v", ["k"], ranges).collect()
+        assert sorted((str(r.v), str(r.nearest)) for r in got) == sorted(
+            [("-inf", "-inf"), ("-9.0", "1.0"), ("1.0", "1.0"), ("2.0", "1.0"), ("2.5", "3.0"), ("inf", "inf"), ("nan", "nan")])
+
+
+def test_nearest_value_reads_each_range_once(spark):
+    rows = spark.createDataFrame([("a", 1.0)], "k string, v double")
+    plan = nearest_values(rows, rows, "v", ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "_known" in line]
+    assert windows and not any("unboundedfollowing" in line for line in windows)
+
+
 def test_no_row_sees_its_own_target(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/applications.parquet")
     chosen = rows.where("target = 0").first().app_id
