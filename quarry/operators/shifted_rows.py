metric_shifted_rows: search with numbers in place of long ids

Symptom: metric_shifted_rows shuffled 281 MB for 14 MB of metric points.
Evidence: In the event log of a local run with 305 MB, 188 MB went into the search for followers: each row is sent twice for every shift, each time with its id of 64 characters, and every link found carries two of them. Another 60 MB came from following the links.
Fix: Rows are sorted by id once and numbered in that order, so that numbers keep ties as they were. Search and links use the numbers, and the ids are joined back at the end. Many rows can share the end of one chain in the last of these joins; it keeps one row per end and is open to adaptive splitting. That was not measured on one very long chain.
Effect: at 1 GB of input CPU 699 -> 644 s, shuffle 3.30 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 327 -> 352 MB; at 6 GB of input CPU 2828 -> 2419 s, shuffle 21.29 -> 9.30 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 70 -> 55 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 691 -> 679 s, shuffle 3.30 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 327 -> 352 MB.

@@ -63,8 +63,22 @@ def follow_to_end(links: DataFrame, row_id: str, next_id: str) -> DataFrame:
     return state.select(row_id, F.when(F.col("done"), F.col("at")).alias("last_id"), F.when(F.col("done"), F.col("steps")).alias("steps"))
 
 
+def _numbered(rows: DataFrame, row_id: str) -> DataFrame:
+    """Adds ``_no``, a number that orders rows as their ids do; equal ids share the ``_place`` of their first row, null has none."""
+    placed = rows.sort(row_id).withColumn("_place", F.monotonically_increasing_id())
+    first = F.min("_place").over(Window.partitionBy(row_id))
+    return cut_lineage(placed.withColumn("_no", F.when(F.col(row_id).isNotNull(), first)))
+
+
 def order_shifted_rows(rows: DataFrame, row_id: str, values: str, max_lag: int) -> DataFrame:
-    """Every row with the row that continues it, the shift between them, and the end of its chain."""
-    next_rows = followers(rows, row_id, values, max_lag)
-    links = cut_lineage(rows.select(row_id).join(next_rows, row_id, "left"))
-    return links.join(follow_to_end(links, row_id, "next_id"), row_id).select(row_id, "next_id", "lag", "last_id", "steps")
+    """Every row with the row that continues it, the shift between them, and the end of its chain.
+
+    Each row meets others once per shift, so numbers stand for the ids until the end.
+    """
+    numbered = _numbered(rows.select(row_id, F.col(values).alias("values")), row_id)
+    links = cut_lineage(numbered.select("_no").join(followers(numbered, "_no", "values", max_lag), "_no", "left"))
+    found = links.join(follow_to_end(links, "_no", "next_id").withColumnRenamed("last_id", "_last"), "_no").withColumnRenamed("next_id", "_next")
+    ids = numbered.where("_no = _place")
+    for number, name in (("_no", row_id), ("_next", "next_id"), ("_last", "last_id")):
+        found = found.join(ids.select(F.col("_no").alias(number), F.col(row_id).alias(name)), number, "left")
+    return found.select(row_id, "next_id", "lag", "last_id", "steps")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from quarry.operators.shifted_rows import order_shifted_rows
+from quarry.operators import shifted_rows
+from quarry.operators.shifted_rows import followers, order_shifted_rows
 
 WIDTH, MAX_LAG = 8, 5
 
@@ -42,3 +43,27 @@ def test_matches_comparison_of_all_pairs(spark):
     want = _compare_all(rows)
     assert got == want
     assert want["x"][2] is None and max(v[3] or 0 for v in want.values()) > 10
+
+
+def test_repeated_and_missing_ids(spark):
+    window = lambda start: [float(v * v) for v in range(start, start - WIDTH, -1)]
+    rows = [("d", window(10)), ("c", window(11)), ("c", window(11)), ("b", window(13)), (None, window(14)), ("a", None)]
+    found = order_shifted_rows(spark.createDataFrame(rows, "id string, held array<double>"), "id", "held", MAX_LAG)
+    # Copies of a row are joined with each other; a row without an id continues none.
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", None, None, "a", 0), ("b", None, None, "b", 0), *[("c", "b", 2, "b", 1)] * 4, *[("d", "c", 1, "b", 2)] * 2]
+    empty = order_shifted_rows(spark.createDataFrame([], "id string, held array<double>"), "id", "held", MAX_LAG)
+    assert empty.collect() == [] and empty.columns == ["id", "next_id", "lag", "last_id", "steps"]
+
+
+def test_long_ids_stay_out_of_the_search(spark, monkeypatch):
+    searched = []
+
+    def watched(rows, row_id, *more):
+        searched.append(dict(rows.dtypes)[row_id])
+        return followers(rows, row_id, *more)
+
+    monkeypatch.setattr(shifted_rows, "followers", watched)
+    rows = [("z" * 64, [1.0, 2.0, 3.0]), ("y" * 64, [0.0, 1.0, 2.0])]
+    found = order_shifted_rows(spark.createDataFrame(rows, "id string, held array<double>"), "id", "held", 1)
+    assert {r.id[0]: r.next_id and r.next_id[0] for r in found.collect()} == {"z": "y", "y": None} and searched == ["bigint"]
