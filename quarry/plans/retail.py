article_copurchase_degrees: clean the receipt lines once

Symptom: article_copurchase_degrees shuffled 330 MB for 33 MB of receipt lines.
Evidence: The event log shows two scans of the lines, each with its own shuffle of 114 MB to clean them, and two more of 30 MB to drop repeated articles: one branch for the pairs and one for the receipts per article. The join of receipts with themselves shuffled the articles once more.
Fix: Each receipt collects its distinct articles in one grouping, which both figures read. The pairs come from that list instead of a join.
Effect: at 1 GB of input CPU 756 -> 572 s, shuffle 3.39 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.27 GB, longest task 22 -> 35 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 3140 -> 1925 s, shuffle 20.56 -> 9.75 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.62 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 689 -> 445 s, shuffle 3.36 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.27 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 520 -> 336 MB.

@@ -203,17 +203,15 @@ def article_catalog_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def article_copurchase_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Degree of each article in the graph of articles bought on the same receipt.
 
-    Edges come from a self-join of (receipt, article) on the receipt, so the
-    pairs emitted per receipt are bounded by the receipt's line count, and
-    only one direction (a < b) is produced before the distinct.
+    Each receipt lists its articles once and pairs them in one direction, so
+    the pairs are bounded by the receipt's line count.
     """
-    baskets = clean_lines(spark, tables_dir, ["article_id"]).select("txn_id", "article_id").distinct()
-    left = baskets.withColumnRenamed("article_id", "a")
-    right = baskets.withColumnRenamed("article_id", "b")
-    edges = left.join(right, "txn_id").filter(F.col("a") < F.col("b")).select("a", "b").distinct()
-    ends = edges.select(F.col("a").alias("article_id")).unionAll(edges.select(F.col("b").alias("article_id")))
-    degree = ends.groupBy("article_id").agg(F.count(F.lit(1)).alias("degree"))
-    receipts = baskets.groupBy("article_id").agg(F.count(F.lit(1)).alias("receipts"))
+    baskets = clean_lines(spark, tables_dir, ["article_id"]).groupBy("txn_id").agg(F.collect_set("article_id").alias("held"))
+    # Lines without a receipt number share no receipt.  They are left out after the grouping, so that both figures use one.
+    linked = baskets.select("held", F.explode(F.when(F.col("txn_id").isNotNull(), F.col("held"))).alias("a"))
+    edges = linked.select("a", F.explode("held").alias("b")).where("a < b").distinct()
+    degree = edges.select(F.explode(F.array("a", "b")).alias("article_id")).groupBy("article_id").agg(F.count(F.lit(1)).alias("degree"))
+    receipts = baskets.select(F.explode("held").alias("article_id")).groupBy("article_id").agg(F.count(F.lit(1)).alias("receipts"))
     return degree.join(receipts, "article_id").select(
         "article_id", "degree", "receipts", (F.col("degree") % 2 == 1).alias("odd"))
 

@@ -69,6 +69,20 @@ def test_rerun_for_one_day_replaces_only_that_day(spark, sf001, tmp_path):
     assert after == before
 
 
+def test_copurchases_clean_the_lines_once(spark, tmp_path):
+    # Made-up lines: a repeated line, an article on two lines, one bought alone, and missing receipt and article numbers.
+    bought = [(1, 1, 10), (1, 1, 10), (1, 2, 20), (1, 3, 20), (1, 4, 30), (2, 1, 20), (2, 2, 10), (3, 1, 40),
+              (4, 1, 10), (4, 2, None), (None, 1, 10), (None, 2, 30), (None, 3, 40)]
+    spark.createDataFrame(
+        [(t, n, 1, datetime.date(2024, 1, 1), a, 1, "1,00", datetime.datetime(2024, 1, 1)) for t, n, a in bought],
+        "txn_id long, line_no int, store_id long, day date, article_id long, qty int, sales string, "
+        "booked_at timestamp_ntz").write.parquet(f"{tmp_path}/receipt_lines.parquet")
+    found = retail.article_copurchase_degrees(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in found.collect()) == [(10, 2, 4, False), (20, 2, 2, False), (30, 2, 2, False)]
+    ran = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan parquet") == 1
+
+
 def test_pareto_keeps_first_item_reaching_the_cut(spark, sf001):
     rows = retail.article_pareto_share(spark, sf001).collect()
     by_grp: dict[str, list] = {}
